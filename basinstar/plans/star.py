@@ -51,10 +51,6 @@ def build_fact_emissions_scope(spark: SparkSession, root: str, as_of: date = C.D
     return Workload(spark, root, as_of).fact_emissions_scope
 
 
-def data_tests(staged: dict[str, DataFrame], marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return Q.all_checks(staged, marts)
-
-
 def publish_star(spark: SparkSession, staged: dict[str, DataFrame], out: str, fail_on_error: bool = True) -> DataFrame:
     """Build the six marts from the staged base tables, store them, test them; return ``table_name, rows``.
 
@@ -117,10 +113,28 @@ def build_star_schema(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS
     return publish_star(spark, w.staged(), out)
 
 
+def checkpointed_star(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> tuple[dict, dict]:
+    """Base tables and marts, each computed once and checkpointed in dependency order.
+
+    The data tests read every mart several times; reliable checkpoints in the
+    session's checkpoint folder cut the lineage so nothing is recomputed, and
+    survive the loss of an executor.
+    """
+    sinks.ensure_checkpoint_dir(spark)
+    w = Workload(spark, root, as_of)
+    staged = {name: df.checkpoint() for name, df in w.staged().items()}
+    sw = _StagedWorkload(spark, staged)
+    marts = {}
+    for name, attr in MART_ATTRIBUTES:
+        marts[name] = getattr(sw, attr).checkpoint()
+        sw.use_stored(name, marts[name])
+    return staged, marts
+
+
 def run_data_tests(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     """Summary of all data tests: ``check_name, severity, violations, status``."""
-    w = Workload(spark, root, as_of)
-    return Q.summarise(Q.all_checks(w.staged(), w.marts()))
+    staged, marts = checkpointed_star(spark, root, as_of)
+    return Q.summarise(Q.all_checks(staged, marts))
 
 
 def _check(name: str):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from basinstar import config as C
@@ -70,7 +71,11 @@ class Workload:
     # Base tables --------------------------------------------------------
     @cached_property
     def clean_filings(self) -> DataFrame:
-        return filings_ops.clean_filings(self.filings, self.as_of)
+        """Clean filings, persisted: every branch of a query (volumes, weights, emissions,
+        the price grid, the fact) reads them, so the raw table is scanned once per
+        session. Cached blocks lost with an executor are recomputed from the scan.
+        Scheduled jobs store the table instead (see :mod:`basinstar.plans.refresh`)."""
+        return filings_ops.clean_filings(self.filings, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def monthly_volumes(self) -> DataFrame:

@@ -37,6 +37,16 @@ def work_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/{WORK_SUBDIR}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is set, one under :func:`work_root` is set."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{work_root(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{label}/run-{uuid.uuid4().hex[:12]}"

@@ -47,22 +47,19 @@ def well_costs(volumes: DataFrame, register: DataFrame, incidents: DataFrame, ca
     card = card or C.RateCard()
     spark = volumes.sparkSession
     rates = rate_table(spark, card)
-    default = rates.where(F.col("product_type") == card.default_product).select(
-        F.col("rate_drilling").alias("_d0"), F.col("rate_maintenance").alias("_m0")
-    )
+    d0, m0 = (max(0.0, float(r)) for r in card.rates[card.default_product])
     month_first = month_first_day(F.col("date_key"))
     base = (
         volumes.withColumn("_month_text", year_month_text(month_first))
         .join(F.broadcast(rates), "product_type", "left")
-        .crossJoin(F.broadcast(default))
         .join(incident_keys(incidents), ["uwi", "_month_text", "product_type"], "left")
         .join(register.select("uwi", "spud_date"), "uwi", "left")
     )
     month = F.pmod(F.col("date_key"), F.lit(100))
     winter = F.when(month.isin(*card.winter_months), F.lit(card.winter_uplift)).otherwise(F.lit(1.0))
     incident = F.when(F.col("_incident"), F.lit(card.incident_uplift)).otherwise(F.lit(1.0))
-    drilling = F.coalesce("rate_drilling", "_d0") * F.col("volume_boe") * winter * incident
-    maintenance = F.coalesce("rate_maintenance", "_m0") * F.col("volume_boe") * winter * incident
+    drilling = F.coalesce(F.col("rate_drilling"), F.lit(d0)) * F.col("volume_boe") * winter * incident
+    maintenance = F.coalesce(F.col("rate_maintenance"), F.lit(m0)) * F.col("volume_boe") * winter * incident
     age_years = F.datediff(month_first, F.col("spud_date")) / F.lit(C.DAYS_PER_YEAR)
     recent = F.coalesce(age_years < F.lit(card.recent_max_age_years), F.lit(False))
     capex = F.lit(card.base_capex) * F.when(recent, F.lit(card.recent_capex_uplift)).otherwise(F.lit(1.0))

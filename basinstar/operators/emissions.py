@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinstar import config as C
+from basinstar.functions.scalars import scalar_columns
 
 EMISSION_COLUMNS = (
     "uwi", "date_key", "co2_tonnes", "ch4_tonnes", "co2eq_total", "scope",
@@ -171,7 +172,7 @@ def reconcile_emissions(lines: DataFrame, emissions: DataFrame, volumes: DataFra
     )
     boe = volumes.agg(F.sum("volume_boe").alias("_boe"))
     conservation = F.try_divide(F.col("output_co2e"), F.col("declared_co2e"))
-    return declared.crossJoin(output).crossJoin(boe).select(
+    return declared.select("*", *scalar_columns(output), *scalar_columns(boe)).select(
         "declared_co2e",
         "output_co2e",
         conservation.alias("conservation"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basinstar.functions.calendar import key_to_month_index, month_index_to_date, month_key
+from basinstar.functions.scalars import scalar_columns
 from basinstar.operators.measures import monthly_series
 
 HORIZON = 6
@@ -96,11 +97,12 @@ def _t_quantile_975(df: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-def _calendar_bounds(calendar: DataFrame) -> DataFrame:
-    return calendar.agg(
+def _calendar_bounds(calendar: DataFrame) -> list:
+    """Month indexes of the calendar's first and last months, as values."""
+    return scalar_columns(calendar.agg(
         key_to_month_index(F.min("date_key")).alias("_first_idx"),
         key_to_month_index(F.max("date_key")).alias("_last_idx"),
-    )
+    ))
 
 
 def linear_trend_forecast(rows: DataFrame, calendar: DataFrame, by: Sequence[str], horizon: int = HORIZON) -> DataFrame:
@@ -111,7 +113,7 @@ def linear_trend_forecast(rows: DataFrame, calendar: DataFrame, by: Sequence[str
     ``t * s * sqrt(1 + 1/n + (x0 - mean x)^2 / Sxx)`` with ``n - 2`` degrees of freedom.
     """
     bounds = _calendar_bounds(calendar)
-    series = monthly_series(rows, by).crossJoin(F.broadcast(bounds)).withColumn(
+    series = monthly_series(rows, by).select("*", *bounds).withColumn(
         "x", (key_to_month_index("date_key") - F.col("_first_idx")).cast("double")
     )
     y, x = F.col("production_boe"), F.col("x")
@@ -207,7 +209,7 @@ def smoothing_forecast(rows: DataFrame, calendar: DataFrame, by: str, horizon: i
     month; months without rows count as zero production.
     """
     bounds = _calendar_bounds(calendar)
-    series = monthly_series(rows, [by]).crossJoin(F.broadcast(bounds)).select(
+    series = monthly_series(rows, [by]).select("*", *bounds).select(
         F.col(by).alias("series_key"),
         key_to_month_index("date_key").alias("_idx"),
         "production_boe",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basinstar import config as C
 from basinstar.functions.calendar import add_months_key, key_to_month_index
+from basinstar.functions.scalars import scalar_value
 
 WELL_ATTRIBUTES = ("region", "operator_name", "status", "spud_date", "area", "field", "latitude", "longitude")
 
@@ -25,9 +26,9 @@ def star_rows(fact: DataFrame, wells: DataFrame, attributes: Sequence[str] = ("r
     return fact.join(wells.select("uwi", *attributes), "uwi", "left")
 
 
-def anchor(calendar: DataFrame) -> DataFrame:
-    """One row: ``anchor_date_key``, the calendar's latest month."""
-    return calendar.agg(F.max("date_key").alias("anchor_date_key"))
+def anchor(calendar: DataFrame) -> Column:
+    """The calendar's latest month, as a value."""
+    return scalar_value(calendar.agg(F.max("date_key")))
 
 
 def _sum(col: str) -> Column:
@@ -91,8 +92,7 @@ def monthly_series(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def last_month_production(rows: DataFrame, calendar: DataFrame, by: Sequence[str]) -> DataFrame:
     """Production in the calendar's latest month per group; null when the group has none then."""
-    a = anchor(calendar)
-    return rows.crossJoin(F.broadcast(a)).groupBy(*by).agg(
+    return rows.withColumn("anchor_date_key", anchor(calendar)).groupBy(*by).agg(
         F.first("anchor_date_key").alias("anchor_date_key"),
         F.sum(F.when(F.col("date_key") == F.col("anchor_date_key"), F.col("volume_boe"))).alias("production_boe"),
     )
@@ -118,9 +118,8 @@ def moving_average_3(monthly: DataFrame, calendar: DataFrame, by: Sequence[str])
 
 def trailing_year_trend(rows: DataFrame, calendar: DataFrame, by: Sequence[str]) -> DataFrame:
     """Last twelve months, the twelve before, run rate and year-over-year trend per group."""
-    a = anchor(calendar)
     lag = key_to_month_index("anchor_date_key") - key_to_month_index("date_key")
-    out = rows.crossJoin(F.broadcast(a)).groupBy(*by).agg(
+    out = rows.withColumn("anchor_date_key", anchor(calendar)).groupBy(*by).agg(
         F.sum(F.when(lag.between(0, 11), F.col("volume_boe"))).alias("trailing_12m"),
         F.sum(F.when(lag.between(12, 23), F.col("volume_boe"))).alias("prior_12m"),
     )

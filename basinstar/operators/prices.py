@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basinstar import config as C
 from basinstar.functions.calendar import month_index, month_key
+from basinstar.functions.scalars import scalar_columns
 from basinstar.sources.price_feeds import parse_fx, parse_gas, parse_oil
 
 PRICE_COLUMNS = ("date_key", "date", "wti_usd", "wcs_usd", "taux_usdcad", "wcs_cad", "gaz_cad_gj", "gaz_prix_reporte")
@@ -111,8 +112,7 @@ def check_price_feed(items: DataFrame) -> DataFrame:
             F.count_if(F.col("type") == "WTI").alias("wti_rows"),
             F.count_if(F.col("type") == "WCS").alias("wcs_rows"),
         )
-        .crossJoin(gas.agg(F.count(F.lit(1)).alias("gas_rows")))
-    )
+    ).select("*", *scalar_columns(gas.agg(F.count(F.lit(1)).alias("gas_rows"))))
 
     def flag(cond: Column, feed: str, name: str) -> Column:
         return F.when(cond, F.struct(F.lit(feed).alias("feed"), F.lit(name).alias("problem")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinstar import config as C
+from basinstar.functions.scalars import scalar_columns
 from basinstar.operators.prices import check_gas_price
 
 NOT_NULL_COLUMNS = (
@@ -132,7 +133,7 @@ def check_carbon_intensity(kpis: DataFrame) -> DataFrame:
     lo, hi = C.CARBON_INTENSITY_BAND
     intensity = F.try_divide(F.col("co2_tonnes"), F.col("production_boe"))
     residual = F.col("region") == C.RESIDUAL_REGION
-    flagged = per.crossJoin(total).select(
+    flagged = per.select("*", *scalar_columns(total)).select(
         "region", "production_boe", "co2_tonnes", intensity.alias("intensite_carbone"),
         F.when(
             ~F.coalesce(residual, F.lit(False)) & (F.col("production_boe") > 0) & ((intensity < lo) | (intensity > hi)),
@@ -154,7 +155,7 @@ def check_emission_scope(emissions: DataFrame, fact: DataFrame) -> DataFrame:
         .agg(F.sum("co2eq_total").alias("_orphan"))
     )
     total = emissions.agg(F.sum("co2eq_total").alias("co2eq_total"))
-    out = orphan.crossJoin(total).select(
+    out = orphan.select("*", *scalar_columns(total)).select(
         F.coalesce(F.col("_orphan"), F.lit(0.0)).alias("co2eq_outside_production"),
         "co2eq_total",
     ).withColumn("share", F.try_divide(F.col("co2eq_outside_production"), F.col("co2eq_total")))

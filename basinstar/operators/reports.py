@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinstar import config as C
+from basinstar.functions.scalars import scalar_columns
 from basinstar.operators import measures as M
 
 
@@ -30,7 +31,7 @@ def operations_cards(rows: DataFrame, wells: DataFrame) -> DataFrame:
     """Producing wells of the fact; active and abandoned wells of the dimension (no date or product filter reaches them)."""
     fact_part = rows.agg(F.count_distinct("uwi").alias("producing_wells"), F.sum("volume_boe").alias("_boe"))
     dim_part = M.status_counts(wells, []).select("active_wells", "abandoned_wells")
-    return fact_part.crossJoin(dim_part).select(
+    return fact_part.select("*", *scalar_columns(dim_part)).select(
         "producing_wells",
         F.try_divide(F.col("_boe"), F.col("producing_wells").cast("double")).alias("production_per_well"),
         "active_wells",
@@ -43,7 +44,7 @@ def trend_cards(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     trend = M.trailing_year_trend(rows, calendar, []).select("annual_run_rate", "yoy_trend")
     variability = M.production_variability(rows, []).select("cv")
     # Each part is a global aggregate, so each has exactly one row.
-    return last.crossJoin(trend).crossJoin(variability)
+    return last.select("*", *scalar_columns(trend), *scalar_columns(variability))
 
 
 def production_vs_price(rows: DataFrame) -> DataFrame:
@@ -192,10 +193,13 @@ def role_kpis(fact: DataFrame, wells: DataFrame, kpis: DataFrame, scope: DataFra
         f, w, k, s = restrict_to_role(fact, wells, kpis, scope, role)
         row = (
             M.measures(f, []).select("production_boe", "revenue", "opex_per_boe", "carbon_intensity")
-            .crossJoin(w.agg(F.count(F.lit(1)).alias("wells")))
-            .crossJoin(k.agg(F.sum("co2_tonnes").alias("kpi_co2")))
-            .crossJoin(s.agg(F.sum("co2_tonnes").alias("scope_co2")))
-            .select(F.lit(role).alias("role"), "*")
+            .select(
+                F.lit(role).alias("role"),
+                "*",
+                *scalar_columns(w.agg(F.count(F.lit(1)).alias("wells"))),
+                *scalar_columns(k.agg(F.sum("co2_tonnes").alias("kpi_co2"))),
+                *scalar_columns(s.agg(F.sum("co2_tonnes").alias("scope_co2"))),
+            )
         )
         out = row if out is None else out.unionByName(row)
     return out

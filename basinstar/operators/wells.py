@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinstar import config as C
+from basinstar.functions.scalars import scalar_columns
 from basinstar.functions.text import zero_fill
 from basinstar.sources.code_lists import field_lookup, operator_lookup
 from basinstar.sources.register_file import readable_lines, split_register_lines
@@ -200,10 +201,10 @@ def key_coverage(clean: DataFrame, register: DataFrame) -> DataFrame:
     filed = clean.select("uwi").where(F.col("uwi").isNotNull()).distinct()
     reg = register.select("uwi").distinct()
     common = filed.join(reg, "uwi", "left_semi")
-    counts = (
-        filed.agg(F.count(F.lit(1)).alias("filed_ids"))
-        .crossJoin(reg.agg(F.count(F.lit(1)).alias("register_ids")))
-        .crossJoin(common.agg(F.count(F.lit(1)).alias("common_ids")))
+    counts = filed.agg(F.count(F.lit(1)).alias("filed_ids")).select(
+        "*",
+        *scalar_columns(reg.agg(F.count(F.lit(1)).alias("register_ids"))),
+        *scalar_columns(common.agg(F.count(F.lit(1)).alias("common_ids"))),
     )
     pct = F.when(F.col("filed_ids") > 0, F.lit(100.0) * F.col("common_ids") / F.col("filed_ids")).otherwise(F.lit(0.0))
     return counts.select(
@@ -241,7 +242,7 @@ def profile_register(split: DataFrame, register: DataFrame) -> DataFrame:
     )
     names = ["lines_read", "ids_rejected", "wells", "fill_operator_name", "fill_field", "fill_status",
              "fill_spud_date", "spud_min", "spud_max", "lat_min", "lat_max", "lon_min", "lon_max"]
-    both = lines.crossJoin(wells)
+    both = lines.select("*", *scalar_columns(wells))
     return both.select(
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in names])).alias("m")
     ).select("m.metric", "m.value")

@@ -94,7 +94,9 @@ def dim_region(wells: DataFrame, kpis: DataFrame) -> DataFrame:
     return wells.select("region").unionByName(kpis.select("region")).distinct()
 
 
-def fact_production(clean: DataFrame, prices: DataFrame, costs: DataFrame, emissions: DataFrame) -> DataFrame:
+def fact_production(
+    clean: DataFrame, prices: DataFrame, costs: DataFrame, emissions: DataFrame, positive_only: bool = False
+) -> DataFrame:
     """Every marketed filing line with revenue, allocated OPEX, CO2 and CO2e and a running total.
 
     OPEX is shared within a well-month-product and CO2 within a well-month,
@@ -107,10 +109,15 @@ def fact_production(clean: DataFrame, prices: DataFrame, costs: DataFrame, emiss
     map-side); amounts, shares and running totals are attached there; the
     lines then join the result once on (uwi, date_key, product_type). The
     price table has one row per month and is broadcast.
+
+    Zero-volume lines stay by default; ``positive_only=True`` drops them, so
+    the fact covers the same well-months as the cost table.
     """
     lines = marketed(clean).select(
         "date_key", "uwi", "product_type", "activity_type", "volume_boe", "volume_brut"
     )
+    if positive_only:
+        lines = lines.where(F.col("volume_boe") > 0)
     wmp = lines.where(F.col("date_key").isNotNull()).groupBy("uwi", "date_key", "product_type").agg(
         F.sum("volume_boe").alias("_wmp_boe")
     )
@@ -147,6 +154,19 @@ def fact_production(clean: DataFrame, prices: DataFrame, costs: DataFrame, emiss
     )
 
 
+def stage_views(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Fixed projections of the base tables exposed as staging views.
+
+    Costs carry ``opex_total``; the emission-origin columns stay in the stored
+    emissions table but not in its view.
+    """
+    views = dict(staged)
+    views["stg_emissions"] = staged["stg_emissions"].select(
+        "uwi", "date_key", "co2_tonnes", "ch4_tonnes", "co2eq_total", "scope"
+    )
+    return views
+
+
 def region_of(df: DataFrame, wells: DataFrame, residual: bool = True) -> DataFrame:
     """Attach the well dimension's region by exact id; no match gives the residual region (or null)."""
     region = F.coalesce(F.col("_region"), F.lit(C.RESIDUAL_REGION)) if residual else F.col("_region")

@@ -149,8 +149,13 @@ def resolve_names(lines: DataFrame, operators: DataFrame, fields: DataFrame) ->
     )
 
 
-def register_rows(split: DataFrame, operators: DataFrame, fields: DataFrame) -> DataFrame:
-    """Parsed, named, geocoded and validated register lines, before deduplication."""
+def register_rows(split: DataFrame, operators: DataFrame, fields: DataFrame, corrected: bool = False) -> DataFrame:
+    """Parsed, named, geocoded and validated register lines, before deduplication.
+
+    ``corrected=True`` places wells with the mirrored in-township column
+    (``longitude_corrected`` of :func:`geocode`); the default keeps the
+    published coordinates.
+    """
     parsed = geocode(parse_display_id(readable_lines(split)))
     named = resolve_names(parsed, operators, fields)
     lat_lo, lat_hi = C.LATITUDE_BOUNDS
@@ -166,7 +171,7 @@ def register_rows(split: DataFrame, operators: DataFrame, fields: DataFrame) ->
         normalise_status(F.col("mode_short_desc")).alias("status"),
         clean_spud_date(F.col("fin_drl_date")).alias("spud_date"),
         "latitude",
-        "longitude",
+        F.col("longitude_corrected" if corrected else "longitude").alias("longitude"),
     ).where(
         F.col("uwi").rlike(C.WELL_KEY_PATTERN)
         & F.col("latitude").between(lat_lo, lat_hi)
@@ -188,9 +193,9 @@ def latest_per_well(rows: DataFrame) -> DataFrame:
     )
 
 
-def well_register(register_lines: DataFrame, operators: DataFrame, fields: DataFrame) -> DataFrame:
+def well_register(register_lines: DataFrame, operators: DataFrame, fields: DataFrame, corrected: bool = False) -> DataFrame:
     """The geocoded, named, deduplicated register keyed by the 16-character well key."""
-    return latest_per_well(register_rows(split_register_lines(register_lines), operators, fields))
+    return latest_per_well(register_rows(split_register_lines(register_lines), operators, fields, corrected))
 
 
 def key_coverage(clean: DataFrame, register: DataFrame) -> DataFrame:

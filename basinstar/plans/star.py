@@ -61,7 +61,7 @@ def publish_star(spark: SparkSession, staged: dict[str, DataFrame], out: str, fa
     stored, so the failing tables can be inspected.
     """
     w = _StagedWorkload(spark, staged)
-    sinks.publish_views(staged)
+    sinks.publish_views(ops.stage_views(staged))
     stored: dict[str, DataFrame] = {}
     for name, attr in MART_ATTRIBUTES:
         df = getattr(w, attr)

@@ -230,3 +230,24 @@ def test_zero_gas_price_mutation_fires(spark):
     assert check_revenue_coverage(fact).count() == 0
     broken = fact.withColumn("revenu_estime_cad", F.when(F.col("product_type") == "GAS", F.lit(0.0)).otherwise(F.col("revenu_estime_cad")))
     assert [r["product_type"] for r in check_revenue_coverage(broken).collect()] == ["GAS"]
+
+
+def test_corrected_longitude_option(spark):
+    lines = spark.createDataFrame([(0, _register_line("00/01-01-001-01W4/0"))], "line_no long, line binary")
+    ops = spark.createDataFrame([(1, "A001", "Op A")], "row_no long, ba_code string, ba_name string")
+    flds = spark.createDataFrame([(1, "1", "F")], "row_no long, field_code string, field_name string")
+    assert math.isclose(wells.well_register(lines, ops, flds).first()["longitude"], -110.129464, abs_tol=1e-6)
+    assert math.isclose(wells.well_register(lines, ops, flds, corrected=True).first()["longitude"], -110.002755, abs_tol=1e-6)
+
+
+def test_positive_only_fact_matches_cost_universe(spark):
+    clean, cost, emis, _, _, _ = _one_month(spark)
+    zero = clean.limit(1).withColumn("volume_brut", F.lit(0.0)).withColumn("volume_boe", F.lit(0.0)).withColumn("uwi", F.lit("100099999999W400"))
+    with_zero = clean.unionByName(zero)
+    price = spark.createDataFrame([(202501, 84.0, 2.0)], "date_key int, wcs_cad double, gaz_cad_gj double")
+    from basinstar.operators.quality import check_shared_universe
+
+    strict = star.fact_production(with_zero, price, cost, emis)
+    assert [r["side"] for r in check_shared_universe(cost, strict).collect()] == ["production_only"]
+    relaxed = star.fact_production(with_zero, price, cost, emis, positive_only=True)
+    assert check_shared_universe(cost, relaxed).count() == 0

@@ -184,3 +184,32 @@ def reconcile_emissions(lines: DataFrame, emissions: DataFrame, volumes: DataFra
         "ch4_tonnes",
         F.try_divide(F.col("output_co2e"), F.col("_boe")).alias("co2e_per_boe"),
     )
+
+
+def operator_carbon_intensity(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """Declared emissions and marketed boe per filing operator over the window, with intensity.
+
+    Every emitting line counts for the operator that filed it, wells and
+    facilities alike, so the operator's total does not depend on allocation;
+    the part that could not be allocated (facility emissions in months without
+    the operator's production) is shown on its own. Operators that only
+    produce or only emit appear with the other side null.
+    """
+    producing = weights.select("operator_id", "date_key").distinct().withColumn("_producing", F.lit(True))
+    emitted = (
+        lines.join(producing, ["operator_id", "date_key"], "left")
+        .groupBy("operator_id")
+        .agg(
+            F.sum("co2_tonnes").alias("co2_tonnes"),
+            F.sum(co2e(F.col("co2_tonnes"), F.col("ch4_tonnes"))).alias("co2e_tonnes"),
+            F.sum(
+                F.when(~F.col("is_well") & F.col("_producing").isNull(), co2e(F.col("co2_tonnes"), F.col("ch4_tonnes")))
+                .otherwise(F.lit(0.0))
+            ).alias("unallocated_co2e"),
+        )
+    )
+    boe = weights.groupBy("operator_id").agg(F.sum("volume_boe").alias("volume_boe"))
+    return boe.join(emitted, "operator_id", "full").select(
+        "operator_id", "volume_boe", "co2_tonnes", "co2e_tonnes", "unallocated_co2e",
+        F.try_divide(F.col("co2_tonnes"), F.col("volume_boe")).alias("carbon_intensity"),
+    )

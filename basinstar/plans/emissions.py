@@ -54,3 +54,9 @@ def facility_share(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF
 def reconcile_emissions(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     w = Workload(spark, root, as_of)
     return ops.reconcile_emissions(w.emitting_lines, w.emissions, w.monthly_volumes)
+
+
+def operator_carbon_intensity(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Declared CO2, CO2e and marketed boe per filing operator, with CO2 per boe."""
+    w = Workload(spark, root, as_of)
+    return ops.operator_carbon_intensity(w.emitting_lines, w.operator_well_volumes)

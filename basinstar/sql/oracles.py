@@ -53,6 +53,7 @@ QUERY_FRAGMENTS = {
     "trailing_year_trend": "trailing_year_trend",
     "last_month_production": "last_month_production",
     "production_ma3": "production_ma3",
+    "operator_carbon_intensity": "operator_carbon_intensity",
 }
 
 

@@ -18,7 +18,7 @@ MODULES = {
     "ingest_filings": "filings", "filter_funnel": "filings", "profile_filings": "filings", "product_summary": "filings",
     "top_operators": "filings", "monthly_volumes": "filings", "operator_well_volumes": "filings", "reporting_window": "filings",
     "direct_well_emissions": "emissions", "allocate_facility_emissions": "emissions", "unallocated_emissions": "emissions",
-    "facility_share": "emissions", "build_well_emissions": "emissions",
+    "facility_share": "emissions", "build_well_emissions": "emissions", "operator_carbon_intensity": "emissions",
     "well_positions": "wells", "build_well_register": "wells", "wells_by_region": "wells", "key_coverage": "wells",
     "build_day_calendar": "wells", "build_monthly_prices": "prices", "build_well_costs": "costs",
     "build_dim_date": "star", "build_dim_well": "star", "build_fact_production": "star", "build_fact_monthly_kpis": "star",
@@ -44,3 +44,25 @@ def test_query_matches_reference_sql(spark, small, duck, query):
     assert df.columns == list(expected_rel.columns)
     diff = same_rows([tuple(r) for r in df.collect()], expected_rel.fetchall())
     assert diff is None, diff
+
+
+ODD_CORE = ("ingest_filings", "monthly_volumes", "build_well_register", "build_monthly_prices", "build_well_emissions", "build_fact_production")
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    root = os.path.join(data_dir, "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables next to the scale folders")
+    con = duckdb.connect()
+    for t in LANDED:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(root, t)}.parquet'")
+    return root, con
+
+
+@pytest.mark.parametrize("query", ODD_CORE)
+def test_core_tables_match_on_odd_rows(spark, odd_duck, query):
+    root, con = odd_duck
+    fn = getattr(importlib.import_module(f"basinstar.plans.{MODULES[query]}"), query)
+    diff = same_rows([tuple(r) for r in fn(spark, root).collect()], con.sql(statement(QUERY_FRAGMENTS[query])).fetchall())
+    assert diff is None, diff

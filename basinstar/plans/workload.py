@@ -25,8 +25,19 @@ from basinstar.sources import landed
 from basinstar.sources.register_file import split_register_lines
 
 
+def _persisted(df: DataFrame) -> DataFrame:
+    """Mark a base table for reuse: several branches of one query read each base table."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Workload:
-    """Lazy tables of one data root at one as-of date."""
+    """Lazy tables of one data root at one as-of date.
+
+    The five base tables (clean filings, register, prices, costs, emissions)
+    are persisted when first computed, because the marts read each of them
+    from several branches; cached blocks lost with an executor are recomputed
+    from their lineage. Scheduled jobs store the base tables instead.
+    """
 
     def __init__(self, spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF, rate_card: C.RateCard | None = None):
         self.spark = spark
@@ -75,7 +86,7 @@ class Workload:
         the price grid, the fact) reads them, so the raw table is scanned once per
         session. Cached blocks lost with an executor are recomputed from the scan.
         Scheduled jobs store the table instead (see :mod:`basinstar.plans.refresh`)."""
-        return filings_ops.clean_filings(self.filings, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        return _persisted(filings_ops.clean_filings(self.filings, self.as_of))
 
     @cached_property
     def monthly_volumes(self) -> DataFrame:
@@ -91,7 +102,7 @@ class Workload:
 
     @cached_property
     def register(self) -> DataFrame:
-        return wells_ops.latest_per_well(self.register_rows)
+        return _persisted(wells_ops.latest_per_well(self.register_rows))
 
     @cached_property
     def price_grid(self) -> DataFrame:
@@ -99,11 +110,11 @@ class Workload:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return prices_ops.monthly_prices(self.price_items, self.price_grid)
+        return _persisted(prices_ops.monthly_prices(self.price_items, self.price_grid))
 
     @cached_property
     def costs(self) -> DataFrame:
-        return costs_ops.well_costs(self.monthly_volumes, self.register, self.incidents, self.rate_card)
+        return _persisted(costs_ops.well_costs(self.monthly_volumes, self.register, self.incidents, self.rate_card))
 
     @cached_property
     def emitting_lines(self) -> DataFrame:
@@ -111,7 +122,7 @@ class Workload:
 
     @cached_property
     def emissions(self) -> DataFrame:
-        return emissions_ops.well_emissions(self.emitting_lines, self.operator_well_volumes)
+        return _persisted(emissions_ops.well_emissions(self.emitting_lines, self.operator_well_volumes))
 
     # Marts --------------------------------------------------------------
     @cached_property

@@ -6,9 +6,11 @@ range-partitioned on (group, value), so a large group is spread over many
 tasks in value order. Each task numbers its rows locally; a small table of
 per-partition counts turns local numbers into positions within the group.
 
-The partition id is read after the range exchange, and both uses of it (the
-local numbering and the per-partition counts) hang off that same exchange,
-which Spark plans once and reuses, so they agree.
+The locally numbered rows are checkpointed (a reliable checkpoint in the
+session's checkpoint folder) before they are counted and joined back: both
+branches then read the same stored partitions, so the partition ids agree
+whatever adaptive execution does to either branch, and a lost executor does
+not change them.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinstar.sources.sinks import ensure_checkpoint_dir
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -32,6 +36,8 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], value_col: str,
     groups = [F.col(g) for g in group_cols]
     ranged = df.repartitionByRange(_partitions(df), *groups, order).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *group_cols).orderBy(order)) - 1)
+    ensure_checkpoint_dir(df.sparkSession)
+    local = local.checkpoint()
     counts = local.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     by_group = Window.partitionBy(*(groups or [F.lit(0)])).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group_cols, F.coalesce(F.sum("_cnt").over(by_group), F.lit(0)).alias("_offset"))

@@ -187,22 +187,46 @@ def restrict_to_role(fact: DataFrame, wells: DataFrame, kpis: DataFrame, scope:
     )
 
 
+def _visible_to(region, roles: Sequence[str]):
+    """Roles that may see a row of ``region``: Admin always, a regional role for its own region."""
+    return F.filter(
+        F.array(*[F.lit(r) if r == C.ADMIN_ROLE else F.when(region == r, F.lit(r)) for r in roles]),
+        lambda x: x.isNotNull(),
+    )
+
+
 def role_kpis(fact: DataFrame, wells: DataFrame, kpis: DataFrame, scope: DataFrame, roles: Sequence[str] = C.REPORT_ROLES) -> DataFrame:
-    out = None
-    for role in roles:
-        f, w, k, s = restrict_to_role(fact, wells, kpis, scope, role)
-        row = (
-            M.measures(f, []).select("production_boe", "revenue", "opex_per_boe", "carbon_intensity")
-            .select(
-                F.lit(role).alias("role"),
-                "*",
-                *scalar_columns(w.agg(F.count(F.lit(1)).alias("wells"))),
-                *scalar_columns(k.agg(F.sum("co2_tonnes").alias("kpi_co2"))),
-                *scalar_columns(s.agg(F.sum("co2_tonnes").alias("scope_co2"))),
-            )
+    """Headline figures per reporting role in one pass over each table.
+
+    Each row is tagged with the roles that may see it (Admin, plus the role of
+    its region), exploded, and aggregated by role; the same rule as
+    :func:`restrict_to_role`, without reading the fact once per role.
+    """
+    tagged_fact = (
+        fact.join(wells.select("uwi", "region"), "uwi", "left")
+        .select("*", F.explode(_visible_to(F.col("region"), roles)).alias("role"))
+    )
+    figures = M.measures(tagged_fact, ["role"]).select("role", "production_boe", "revenue", "opex_per_boe", "carbon_intensity")
+    well_rows = wells.select(F.explode(_visible_to(F.col("region"), roles)).alias("role")).groupBy("role").agg(
+        F.count(F.lit(1)).alias("wells")
+    )
+    kpi_co2 = kpis.select("co2_tonnes", F.explode(_visible_to(F.col("region"), roles)).alias("role")).groupBy("role").agg(
+        F.sum("co2_tonnes").alias("kpi_co2")
+    )
+    scope_co2 = scope.select("co2_tonnes", F.explode(_visible_to(F.col("region"), roles)).alias("role")).groupBy("role").agg(
+        F.sum("co2_tonnes").alias("scope_co2")
+    )
+    all_roles = fact.sparkSession.createDataFrame([(r,) for r in roles], "role string")
+    return (
+        all_roles.join(figures, "role", "left")
+        .join(well_rows, "role", "left")
+        .join(kpi_co2, "role", "left")
+        .join(scope_co2, "role", "left")
+        .select(
+            "role", "production_boe", "revenue", "opex_per_boe", "carbon_intensity",
+            F.coalesce(F.col("wells"), F.lit(0)).cast("long").alias("wells"), "kpi_co2", "scope_co2",
         )
-        out = row if out is None else out.unionByName(row)
-    return out
+    )
 
 
 def slice_star(fact: DataFrame, wells: DataFrame, selection: dict) -> DataFrame:

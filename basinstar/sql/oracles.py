@@ -54,6 +54,41 @@ QUERY_FRAGMENTS = {
     "last_month_production": "last_month_production",
     "production_ma3": "production_ma3",
     "operator_carbon_intensity": "operator_carbon_intensity",
+    "production_vs_price": "production_vs_price",
+    "production_trend": "production_trend",
+    "co2_by_region": "co2_by_region",
+    "executive_cards": "executive_cards",
+    "finance_cards": "finance_cards",
+    "esg_cards": "esg_cards",
+    "operations_cards": "operations_cards",
+    "trend_cards": "trend_cards",
+    "operator_league": "operator_league",
+    "well_league": "well_league",
+    "well_map_points": "well_map_points",
+    "well_revenue_rank": "well_revenue_rank",
+    "well_status_counts": "well_status_counts",
+    "spud_cohort_rolling_avg": "spud_cohort_rolling_avg",
+    "revenue_vs_cumulative": "revenue_vs_cumulative",
+    "opex_waterfall": "opex_waterfall",
+    "slicer_values": "slicer_values",
+    "role_restricted_kpis": "role_restricted_kpis",
+    "sliced_cards": "sliced_cards",
+    "check_not_null": "check_not_null",
+    "check_unique": "check_unique",
+    "check_accepted_values": "check_accepted_values",
+    "check_relationship": "check_relationship",
+    "check_boe_factor": "check_boe_factor",
+    "check_opex_band": "check_opex_band",
+    "check_carbon_intensity": "check_carbon_intensity",
+    "check_emission_scope": "check_emission_scope",
+    "check_co2e_ratio": "check_co2e_ratio",
+    "check_gas_price": "check_gas_price",
+    "check_revenue_coverage": "check_revenue_coverage",
+    "check_shared_universe": "check_shared_universe",
+    "profile_costs": "profile_costs",
+    "reconcile_emissions": "reconcile_emissions",
+    "check_price_feed": "check_price_feed",
+    "check_price_bands": "check_price_bands",
 }
 
 

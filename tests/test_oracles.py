@@ -25,6 +25,41 @@ MODULES = {
     "build_fact_emissions_scope": "star", "build_dim_region": "star",
     "measures_by_region": "reports", "region_share": "reports", "production_variability": "reports",
     "trailing_year_trend": "reports", "last_month_production": "reports", "production_ma3": "reports",
+    "production_vs_price": "reports",
+    "production_trend": "reports",
+    "co2_by_region": "reports",
+    "executive_cards": "reports",
+    "finance_cards": "reports",
+    "esg_cards": "reports",
+    "operations_cards": "reports",
+    "trend_cards": "reports",
+    "operator_league": "reports",
+    "well_league": "reports",
+    "well_map_points": "reports",
+    "well_revenue_rank": "reports",
+    "well_status_counts": "reports",
+    "spud_cohort_rolling_avg": "reports",
+    "revenue_vs_cumulative": "reports",
+    "opex_waterfall": "reports",
+    "slicer_values": "reports",
+    "role_restricted_kpis": "reports",
+    "sliced_cards": "reports",
+    "check_not_null": "star",
+    "check_unique": "star",
+    "check_accepted_values": "star",
+    "check_relationship": "star",
+    "check_boe_factor": "star",
+    "check_opex_band": "star",
+    "check_carbon_intensity": "star",
+    "check_emission_scope": "star",
+    "check_co2e_ratio": "star",
+    "check_gas_price": "star",
+    "check_revenue_coverage": "star",
+    "check_shared_universe": "star",
+    "profile_costs": "costs",
+    "reconcile_emissions": "emissions",
+    "check_price_feed": "prices",
+    "check_price_bands": "prices",
 }
 
 

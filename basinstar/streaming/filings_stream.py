@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basinstar import config as C
 from basinstar.operators.filings import CLEAN_COLUMNS, clean_filings, marketed
-from basinstar.sources import sinks
 from basinstar.sources.landed import FILING_COLUMNS
 
 
@@ -68,8 +67,9 @@ def start_operator_month_stream(
     """Keep operator-month totals current; each batch stores a complete snapshot as a new version.
 
     The aggregation runs in complete mode, so every snapshot holds all
-    totals; versions are numbered by batch, so replaying a batch after a
-    restart rewrites the same snapshot.
+    totals. Snapshots are numbered by batch and written to a fresh attempt
+    folder; a batch replayed after a restart is skipped when one of its
+    attempts is already complete.
     """
     totals = operator_month_totals(read_filing_stream(spark, landing, files_per_batch), as_of)
 

@@ -1,0 +1,21 @@
+"""Broadcasting a join side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, broadcast without question: code lists hold thousands of rows, a month grid hundreds.
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count stops after ``max_rows + 1`` rows, so the check costs little even
+    on a large input; above the bound the join is left to adaptive execution,
+    which picks a shuffled join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinstar import config as C
+from basinstar.functions.joins import broadcast_if_small
 from basinstar.functions.scalars import scalar_columns
 from basinstar.functions.text import zero_fill
 from basinstar.sources.code_lists import field_lookup, operator_lookup
@@ -130,10 +131,11 @@ def resolve_names(lines: DataFrame, operators: DataFrame, fields: DataFrame) ->
 
     The operator is named by the first four characters of the operator code
     when it has at least four, otherwise by the first four of the licensee
-    code. The code lists are small reference tables and are broadcast.
+    code. The code lists are reference tables of a few thousand rows; they are
+    broadcast after a bounded size check.
     """
-    ops = operator_lookup(operators)
-    flds = field_lookup(fields)
+    ops = broadcast_if_small(operator_lookup(operators))
+    flds = broadcast_if_small(field_lookup(fields))
     op4 = F.when(F.length("operator_code") >= C.OPERATOR_CODE_LENGTH, F.substring("operator_code", 1, C.OPERATOR_CODE_LENGTH))
     lic4 = F.substring("licensee_code", 1, C.OPERATOR_CODE_LENGTH)
     fcode = zero_fill(F.col("field_code"), C.FIELD_CODE_WIDTH)
@@ -141,9 +143,9 @@ def resolve_names(lines: DataFrame, operators: DataFrame, fields: DataFrame) ->
         lines.withColumn("_op4", op4)
         .withColumn("_lic4", lic4)
         .withColumn("_fcode", fcode)
-        .join(F.broadcast(ops.select(F.col("code").alias("_op4"), F.col("name").alias("_op_name"))), "_op4", "left")
-        .join(F.broadcast(ops.select(F.col("code").alias("_lic4"), F.col("name").alias("_lic_name"))), "_lic4", "left")
-        .join(F.broadcast(flds.select(F.col("code").alias("_fcode"), F.col("name").alias("field"))), "_fcode", "left")
+        .join(ops.select(F.col("code").alias("_op4"), F.col("name").alias("_op_name")), "_op4", "left")
+        .join(ops.select(F.col("code").alias("_lic4"), F.col("name").alias("_lic_name")), "_lic4", "left")
+        .join(flds.select(F.col("code").alias("_fcode"), F.col("name").alias("field")), "_fcode", "left")
         .withColumn("operator_name", F.coalesce("_op_name", "_lic_name"))
         .drop("_op4", "_lic4", "_fcode", "_op_name", "_lic_name")
     )

@@ -149,6 +149,26 @@ class Workload:
     def dim_region(self) -> DataFrame:
         return star_ops.dim_region(self.dim_well, self.fact_monthly_kpis)
 
+    @classmethod
+    def from_refresh(cls, spark: SparkSession, folder: str, as_of: date = C.DEFAULT_AS_OF) -> "Workload":
+        """A workload whose base tables and marts are the stored outputs of a full refresh.
+
+        Report queries built on it read the written star instead of
+        recomputing it from the landed inputs.
+        """
+        from basinstar.sources import sinks
+
+        w = cls(spark, root="", as_of=as_of)
+        stored = {
+            "clean_filings": "filings", "register": "wells", "prices": "prices", "costs": "costs", "emissions": "emissions",
+            "dim_date": "star/dim_date", "dim_well": "star/dim_puits", "fact_production": "star/fact_production_enriched",
+            "fact_emissions_scope": "star/fact_emissions_scope", "fact_monthly_kpis": "star/fact_kpis_mensuels",
+            "dim_region": "star/dim_region",
+        }
+        for attr, table in stored.items():
+            w.__dict__[attr] = sinks.read_current(spark, f"{folder}/{table}")
+        return w
+
     def marts(self) -> dict[str, DataFrame]:
         """The six marts under their published names, in dependency order."""
         return {

@@ -251,3 +251,21 @@ def test_positive_only_fact_matches_cost_universe(spark):
     assert [r["side"] for r in check_shared_universe(cost, strict).collect()] == ["production_only"]
     relaxed = star.fact_production(with_zero, price, cost, emis, positive_only=True)
     assert check_shared_universe(cost, relaxed).count() == 0
+
+
+def test_price_grid_without_dated_lines_is_the_window(spark):
+    empty = spark.createDataFrame([], CLEAN_SCHEMA)
+    grid = filings.reporting_grid(empty, dt.date(2026, 8, 15)).orderBy("date").collect()
+    assert len(grid) == 24 and grid[0]["date_key"] == 202407 and grid[-1]["date_key"] == 202606
+    assert all(r["in_file_window"] for r in grid)
+
+
+def test_price_grid_extends_to_prior_period_adjustments(spark):
+    rows = spark.createDataFrame(
+        [("A001", "100010100101W400", dt.date(2024, 3, 1), 202403, "OIL", "PROD", 1.0, 6.29),
+         ("A001", "100010100101W400", dt.date(2024, 8, 1), 202408, "OIL", "PROD", 1.0, 6.29)],
+        CLEAN_SCHEMA,
+    )
+    grid = filings.reporting_grid(rows, dt.date(2026, 8, 15)).orderBy("date").collect()
+    assert [r["date_key"] for r in grid] == [202403, 202404, 202405, 202406, 202407, 202408]
+    assert [r["in_file_window"] for r in grid] == [False, False, False, False, True, True]

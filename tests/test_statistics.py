@@ -104,3 +104,20 @@ def test_smoothing_forecast_rows(spark, small):
     regions = {r["series_key"] for r in out}
     assert len(out) == 6 * len(regions)
     assert all(r["lower"] <= r["forecast"] <= r["upper"] for r in out if r["lower"] is not None and not math.isnan(r["lower"]))
+
+
+def test_approx_producing_wells_within_five_percent(spark, small):
+    w = Workload(spark, small)
+    from basinstar.operators.measures import approx_producing_wells, star_rows
+
+    rows = star_rows(w.fact_production, w.dim_well)
+    exact = rows.groupBy(F.col("date_key").alias("dk"), F.col("region").alias("rg")).agg(
+        F.count_distinct("uwi").alias("n"), F.count(F.lit(1)).alias("r")
+    )
+    est = approx_producing_wells(rows)
+    cond = est["date_key"].eqNullSafe(exact["dk"]) & est["region"].eqNullSafe(exact["rg"])
+    got = est.join(exact, cond, "full").collect()
+    assert got
+    for r in got:
+        assert r["rows"] == r["r"]
+        assert abs(r["producing_wells"] - r["n"]) <= 0.05 * r["n"]

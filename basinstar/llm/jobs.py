@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinstar.llm import piece_encoding, secret_scan, sharding, text_quality, token_counts, toxicity
+from basinstar.llm import near_duplicates, packing, piece_encoding, secret_scan, sharding, text_quality, token_counts, toxicity, vector_search
 
 SHARDS = 24
 
@@ -71,3 +71,24 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     judged = text_quality.judge(docs, text_quality.train(docs, _table(spark, folder, "labels")))
     return judged.select("doc_id", "quality.*", "base_failed", "kept")
+
+
+def find_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors most similar to every hundredth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", vector_search.whole_vector(F.col("embedding"), 1024).alias("vector"))
+    return vector_search.most_similar(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return near_duplicates.duplicate_classes(_table(spark, folder, "documents"))
+
+
+def word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), word_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -166,16 +166,26 @@ def text_statistics(text: Column, model: QualityModel) -> Column:
     return statistics(text)
 
 
+def base_failed(quality: Column) -> Column:
+    """Fewer than 50 words, or more than half of them in repeated windows."""
+    return (quality.n_words < LEAST_WORDS) | (100 * quality.n_repeat_words > MOST_REPEATED_PERCENT * quality.n_words)
+
+
 def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with the text statistics as struct ``quality``, and ``base_failed`` and ``kept``.
 
-    Existing columns of these names are replaced. A text fails the base rules with fewer than
-    50 words or with more than half of its words in repeated windows; the judge decides on the rest.
+    Existing columns of these names are replaced. The judge decides on the texts that pass the base rules.
     """
     q = F.col("quality")
-    failed = (q.n_words < LEAST_WORDS) | (100 * q.n_repeat_words > MOST_REPEATED_PERCENT * q.n_words)
     return (
         docs.withColumn("quality", text_statistics(F.col("text"), model))
-        .withColumn("base_failed", failed)
+        .withColumn("base_failed", base_failed(q))
         .withColumn("kept", ~F.col("base_failed") & (q.p_good >= LEAST_PROBABILITY))
     )
+
+
+def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with their own columns."""
+    q = F.col("_quality")
+    judged = docs.withColumn("_quality", text_statistics(F.col("text"), model))
+    return judged.where(~base_failed(q) & (q.p_good >= LEAST_PROBABILITY)).drop("_quality")

@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 # Bands times rows: a pair at the threshold shares no bucket once in 15,000 times.
 BANDS, ROWS = 24, 5
 # Texts of a bucket that are compared at once, and shingles at once for that.
-BLOCK, COLUMNS = 256, 4096
+BLOCK, COLUMNS = 512, 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -8,6 +8,8 @@ well-month), because an error can cancel out in an overall total.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -190,24 +192,26 @@ def check_shared_universe(costs: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def all_checks(staged: dict[str, DataFrame], marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every data test by name, over the staged base tables and the marts."""
-    tables = {**staged, **marts}
-    fact = marts["fact_production_enriched"]
-    return {
-        "check_not_null": check_not_null(tables),
-        "check_unique": check_unique(tables),
-        "check_accepted_values": check_accepted_values(tables),
-        "check_relationship": check_relationship(fact, marts["dim_puits"]),
-        "check_boe_factor": check_boe_factor(staged["stg_production"]),
-        "check_opex_band": check_opex_band(fact),
-        "check_carbon_intensity": check_carbon_intensity(marts["fact_kpis_mensuels"]),
-        "check_emission_scope": check_emission_scope(staged["stg_emissions"], fact),
-        "check_co2e_ratio": check_co2e_ratio(fact),
-        "check_gas_price": check_gas_price(staged["stg_prices"]),
-        "check_revenue_coverage": check_revenue_coverage(fact),
-        "check_shared_universe": check_shared_universe(staged["stg_costs"], fact),
-    }
+# Every data test, given the staged base tables and the marts by name; each asks only for the tables it reads.
+CHECKS = {
+    "check_not_null": check_not_null,
+    "check_unique": check_unique,
+    "check_accepted_values": check_accepted_values,
+    "check_relationship": lambda t: check_relationship(t["fact_production_enriched"], t["dim_puits"]),
+    "check_boe_factor": lambda t: check_boe_factor(t["stg_production"]),
+    "check_opex_band": lambda t: check_opex_band(t["fact_production_enriched"]),
+    "check_carbon_intensity": lambda t: check_carbon_intensity(t["fact_kpis_mensuels"]),
+    "check_emission_scope": lambda t: check_emission_scope(t["stg_emissions"], t["fact_production_enriched"]),
+    "check_co2e_ratio": lambda t: check_co2e_ratio(t["fact_production_enriched"]),
+    "check_gas_price": lambda t: check_gas_price(t["stg_prices"]),
+    "check_revenue_coverage": lambda t: check_revenue_coverage(t["fact_production_enriched"]),
+    "check_shared_universe": lambda t: check_shared_universe(t["stg_costs"], t["fact_production_enriched"]),
+}
+
+
+def all_checks(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The violations of every data test by name."""
+    return {name: check(tables) for name, check in CHECKS.items()}
 
 
 def summarise(checks: dict[str, DataFrame]) -> DataFrame:
@@ -223,12 +227,6 @@ def summarise(checks: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("status", status)
 
 
-class DataTestFailure(RuntimeError):
-    """Raised when an error-severity data test fails."""
-
-
-def raise_on_failure(summary_rows: list) -> None:
-    """Fail the run when any error-severity test failed; warnings pass."""
-    failed = [r["check_name"] for r in summary_rows if r["status"] == "fail"]
-    if failed:
-        raise DataTestFailure("failing data tests: " + ", ".join(sorted(failed)))
+def build_status(summary_rows: list) -> str:
+    """``fail`` when an error-severity data test has violations, otherwise ``pass``; warnings pass."""
+    return "fail" if any(r["status"] == "fail" for r in summary_rows) else "pass"

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinstar.sources.sinks import ensure_checkpoint_dir
@@ -53,32 +53,26 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
     The value at quantile ``q`` sits at position ``q * (n - 1)`` of the sorted
     non-null values; fractional positions interpolate linearly between the
-    two neighbours. Only the rows at those positions are joined back, so no
-    group's values are ever collected.
+    two neighbours. Rows are counted per value before anything is ordered, so a
+    value shared by most rows is one row with a large count.
     """
-    values = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
-    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    targets = sizes.select(
-        *group_cols,
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("_q"), (F.lit(q) * (F.col("_n") - 1)).alias("_at")) for name, q in quantiles.items()
-        ])).alias("t"),
-    ).select(*group_cols, "t._q", "t._at")
-    targets = targets.withColumn("_lo", F.floor("_at").cast("long")).withColumn("_hi", F.ceil("_at").cast("long"))
-    needed = targets.select(*group_cols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
-    picked = ordered_positions(values, group_cols, value_col).join(needed, [*group_cols, "_pos"], "left_semi")
-    lo = picked.select(*group_cols, F.col("_pos").alias("_lo"), F.col(value_col).alias("_vlo"))
-    hi = picked.select(*group_cols, F.col("_pos").alias("_hi"), F.col(value_col).alias("_vhi"))
-    interp = (
-        targets.join(lo, [*group_cols, "_lo"]).join(hi, [*group_cols, "_hi"])
-        .withColumn(
-            "_v",
-            F.when(F.col("_hi") == F.col("_lo"), F.col("_vlo")).otherwise(
-                (F.col("_hi") - F.col("_at")) * F.col("_vlo") + (F.col("_at") - F.col("_lo")) * F.col("_vhi")
-            ),
-        )
-    )
-    return interp.groupBy(*group_cols).pivot("_q", list(quantiles)).agg(F.first("_v"))
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_count"))
+    group = Window.partitionBy(*group_cols)
+    running = counts.withColumns({"_upto": F.sum("_count").over(group.orderBy(value_col)), "_n": F.sum("_count").over(group)})
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("_upto") > position, F.col(value_col)))
+
+    found = running.groupBy(*group_cols, "_n").agg(*(
+        at(rounded(F.lit(q) * (F.col("_n") - 1))).alias(f"_{side}_{name}")
+        for name, q in quantiles.items() for side, rounded in (("low", F.floor), ("high", F.ceil))
+    ))
+
+    def between(name: str, q: float) -> Column:
+        low, high, place = F.col(f"_low_{name}"), F.col(f"_high_{name}"), F.lit(q) * (F.col("_n") - 1)
+        return F.when(low == high, low).otherwise(low + (high - low) * (place - F.floor(place))).alias(name)
+
+    return found.select(*group_cols, *(between(name, q) for name, q in quantiles.items()))
 
 
 def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFrame:
@@ -91,4 +85,5 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> Da
     ranks = ordered_positions(distinct_values, [], value_col, descending=True).select(
         value_col, (F.col("_pos") + 1).alias(rank_col)
     )
-    return df.join(ranks, value_col, "left")
+    ranked = df.where(F.col(value_col).isNotNull()).join(ranks, value_col, "left").select(*df.columns, rank_col)
+    return ranked.unionByName(df.where(F.col(value_col).isNull()).withColumn(rank_col, F.lit(None).cast("long")))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinstar import config as C
@@ -229,13 +230,20 @@ def role_kpis(fact: DataFrame, wells: DataFrame, kpis: DataFrame, scope: DataFra
     )
 
 
+SELECTION_COLUMNS = ("region", "status", "operator_name", "uwi", "product", "year", "month")
+
+
 def slice_star(fact: DataFrame, wells: DataFrame, selection: dict) -> DataFrame:
     """Fact rows kept by a user selection: values within a column are alternatives, columns combine.
 
     Well attributes filter the dimension first; fact rows are then kept
     through a semi join on the upper-cased, trimmed well id. ``product``
-    filters the fact's product and ``year`` its month key.
+    filters the fact's product, ``year`` (2026) and ``month`` (202601) its
+    month key. Any other column raises an error.
     """
+    unknown = sorted(set(selection) - set(SELECTION_COLUMNS))
+    if unknown:
+        raise ValueError(f"no slicer for {', '.join(unknown)}; there are {', '.join(SELECTION_COLUMNS)}")
     kept_wells = wells
     for col in ("region", "status", "operator_name", "uwi"):
         if col in selection:
@@ -244,7 +252,10 @@ def slice_star(fact: DataFrame, wells: DataFrame, selection: dict) -> DataFrame:
     if "product" in selection:
         rows = rows.where(F.col("product_type").isin(*selection["product"]))
     if "year" in selection:
-        rows = rows.where((F.col("date_key") / 100).cast("int").isin(*selection["year"]))
+        years = (F.col("date_key").between(int(y) * 100, int(y) * 100 + 99) for y in selection["year"])
+        rows = rows.where(reduce(Column.__or__, years, F.lit(False)))
+    if "month" in selection:
+        rows = rows.where(F.col("date_key").isin(*selection["month"]))
     if any(col in selection for col in ("region", "status", "operator_name", "uwi")):
         keys = kept_wells.select(F.upper(F.trim("uwi")).alias("_k")).distinct()
         rows = rows.withColumn("_k", F.upper(F.trim("uwi"))).join(keys, "_k", "left_semi").drop("_k")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from basinstar import config as C
 from basinstar.functions.calendar import month_key, month_name
-from basinstar.functions.joins import broadcast_if_small
 from basinstar.operators.filings import marketed
 from basinstar.operators.wells import REGISTER_COLUMNS
 
@@ -108,8 +107,7 @@ def fact_production(
     Plan: the line grain is aggregated to well-month-product and well-month
     tables (partial aggregation, so a well with huge line counts is reduced
     map-side); amounts, shares and running totals are attached there; the
-    lines then join the result once on (uwi, date_key, product_type). The
-    price table has one row per month and is broadcast after a size check.
+    lines then join the result once on (uwi, date_key, product_type).
 
     Zero-volume lines stay by default; ``positive_only=True`` drops them, so
     the fact covers the same well-months as the cost table.
@@ -138,7 +136,7 @@ def fact_production(
         F.try_divide(F.col("_opex"), F.col("_wmp_boe")).alias("_opex_per_boe"),
     )
     price = prices.select("date_key", "wcs_cad", "gaz_cad_gj")
-    enriched = lines.join(shares, ["uwi", "date_key", "product_type"], "left").join(broadcast_if_small(price), "date_key", "left")
+    enriched = lines.join(shares, ["uwi", "date_key", "product_type"], "left").join(price, "date_key", "left")
     boe = F.col("volume_boe")
     revenue = (
         F.when(F.col("product_type").isin(*C.LIQUID_PRODUCTS), boe * F.col("wcs_cad"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinstar import config as C
-from basinstar.functions.joins import broadcast_if_small
 from basinstar.functions.scalars import scalar_columns
 from basinstar.functions.text import zero_fill
 from basinstar.sources.code_lists import field_lookup, operator_lookup
@@ -131,11 +130,10 @@ def resolve_names(lines: DataFrame, operators: DataFrame, fields: DataFrame) ->
 
     The operator is named by the first four characters of the operator code
     when it has at least four, otherwise by the first four of the licensee
-    code. The code lists are reference tables of a few thousand rows; they are
-    broadcast after a bounded size check.
+    code.
     """
-    ops = broadcast_if_small(operator_lookup(operators))
-    flds = broadcast_if_small(field_lookup(fields))
+    ops = operator_lookup(operators)
+    flds = field_lookup(fields)
     op4 = F.when(F.length("operator_code") >= C.OPERATOR_CODE_LENGTH, F.substring("operator_code", 1, C.OPERATOR_CODE_LENGTH))
     lic4 = F.substring("licensee_code", 1, C.OPERATOR_CODE_LENGTH)
     fcode = zero_fill(F.col("field_code"), C.FIELD_CODE_WIDTH)

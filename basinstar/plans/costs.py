@@ -12,12 +12,13 @@ from basinstar.plans.workload import Workload
 from basinstar.sources import sinks
 
 
-def run_costs(spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF, register: DataFrame | None = None) -> str:
+def run_costs(
+    spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF, stored: dict[str, DataFrame] | None = None
+) -> str:
     """Write the cost table (Parquet and CSV) and its profile under ``out``."""
-    w = Workload(spark, root, as_of)
-    reg = register if register is not None else w.register
+    w = Workload(spark, root, as_of, stored=stored)
     table = f"{out}/costs"
-    sinks.write_table(ops.well_costs(w.monthly_volumes, reg, w.incidents, w.rate_card), table, formats=("parquet", "csv"))
+    sinks.write_table(w.costs, table, formats=("parquet", "csv"))
     sinks.write_table(ops.profile_costs(sinks.read_current(spark, table), w.monthly_volumes), f"{out}/reports/profile_costs")
     return table
 

@@ -16,9 +16,11 @@ class NoEmittingLines(RuntimeError):
     """Raised when the filings hold no fuel, vent or flare gas line to build emissions from."""
 
 
-def run_emissions(spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF) -> str:
+def run_emissions(
+    spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF, stored: dict[str, DataFrame] | None = None
+) -> str:
     """Write the emissions table (Parquet and CSV) and the reconciliation under ``out``."""
-    w = Workload(spark, root, as_of)
+    w = Workload(spark, root, as_of, stored=stored)
     if w.emitting_lines.isEmpty():
         raise NoEmittingLines("no emitting line in the clean filings")
     table = f"{out}/emissions"

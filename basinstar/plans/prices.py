@@ -19,9 +19,11 @@ class UnusablePriceFeed(RuntimeError):
     """Raised when a price payload cannot be used (empty, missing series, wrong unit)."""
 
 
-def run_prices(spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF) -> str:
+def run_prices(
+    spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF, stored: dict[str, DataFrame] | None = None
+) -> str:
     """Refuse unusable payloads, then write the price table (Parquet and CSV) and its warnings."""
-    w = Workload(spark, root, as_of)
+    w = Workload(spark, root, as_of, stored=stored)
     problems = ops.check_price_feed(w.price_items).collect()
     if problems:
         raise UnusablePriceFeed("; ".join(f"{r['feed']} {r['problem']}" + (f" at {r['seq']}" if r["seq"] else "") for r in problems))

@@ -1,15 +1,15 @@
 """Full refresh: every base table and the star schema, resumable after a stop.
 
 Stages run in dependency order and each replaces its table whole (see
-:mod:`basinstar.sources.sinks`). A stage whose table already has a complete
-version in the output folder is skipped, so re-running after a lost driver
-or executor resumes at the first stage without a complete output; later
-stages read the stored tables of earlier ones, which also cuts the lineage
-between stages. The data tests run last.
+:mod:`basinstar.sources.sinks`); later stages read the stored tables of earlier
+ones. A run notes each finished stage in the output folder. When it stops, the
+next call over the same inputs goes on with the first stage that isn't noted;
+after a finished run, or with other inputs, the next call rebuilds everything.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from datetime import date
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basinstar import config as C
 from basinstar.plans import costs, emissions, filings, prices, star, wells
+from basinstar.plans.workload import Workload
 from basinstar.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -24,39 +25,45 @@ log = logging.getLogger(__name__)
 BASE_TABLES = ("filings", "wells", "prices", "costs", "emissions")
 
 
-def _stage(spark: SparkSession, out: str, name: str, build) -> DataFrame:
-    path = f"{out}/{name}"
-    if sinks.is_complete(spark, path):
-        log.info("stage %s already complete, skipped", name)
-    else:
-        build()
-    return sinks.read_current(spark, path)
-
-
-def run_full_refresh(spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF, fail_on_error: bool = True) -> DataFrame:
-    """Rebuild all tables from ``root`` into ``out``; return ``table_name, rows``."""
-    base = {}
-    base["filings"] = _stage(spark, out, "filings", lambda: filings.run_ingest(spark, root, out, as_of))
-    base["wells"] = _stage(spark, out, "wells", lambda: wells.run_register(spark, root, out, as_of, filings=base["filings"]))
-    base["prices"] = _stage(spark, out, "prices", lambda: prices.run_prices(spark, root, out, as_of))
-    base["costs"] = _stage(spark, out, "costs", lambda: costs.run_costs(spark, root, out, as_of, register=base["wells"]))
-    base["emissions"] = _stage(spark, out, "emissions", lambda: emissions.run_emissions(spark, root, out, as_of))
-    staged = dict(zip(("stg_production", "stg_wells", "stg_prices", "stg_costs", "stg_emissions"), (base[t] for t in BASE_TABLES)))
-    star_out = f"{out}/star"
-    if sinks.is_complete(spark, f"{star_out}/data_tests"):
-        summary = sinks.read_current(spark, f"{star_out}/data_tests").collect()
-        marts = {name: sinks.read_current(spark, f"{star_out}/{name}") for name, _ in star.MART_ATTRIBUTES}
-        mart_counts = [(name, df.count()) for name, df in marts.items()]
-        if fail_on_error:
-            from basinstar.operators.quality import raise_on_failure
-
-            raise_on_failure(summary)
-    else:
-        mart_counts = [tuple(r) for r in star.publish_star(spark, staged, star_out, fail_on_error=fail_on_error).collect()]
-    counts = [(t, base[t].count()) for t in BASE_TABLES] + mart_counts
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+def _open_run(spark: SparkSession, root: str, out: str, as_of: date) -> str:
+    """Folder of the unfinished run over these inputs, or of a new one."""
+    inputs = "\n".join([str(as_of), *sorted(Workload(spark, root, as_of).filings.inputFiles())])
+    runs, number = f"{out}/runs/{hashlib.md5(inputs.encode()).hexdigest()[:12]}", 1
+    while sinks.exists(spark, f"{runs}/{number}/finished"):
+        number += 1
+    return f"{runs}/{number}"
+
+
+def run_full_refresh(spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild all tables from ``root`` into ``out``; return ``table_name, rows, build_status``."""
+    run = _open_run(spark, root, out, as_of)
+
+    def stage(name: str, build) -> None:
+        if sinks.exists(spark, f"{run}/{name}"):
+            log.info("stage %s already complete, skipped", name)
+        else:
+            build()
+            sinks.write_text(spark, f"{run}/{name}", "done")
+
+    stored: dict[str, DataFrame] = {}
+    builders = {
+        "filings": lambda: filings.run_ingest(spark, root, out, as_of),
+        "wells": lambda: wells.run_register(spark, root, out, as_of, filings=stored["clean_filings"]),
+        "prices": lambda: prices.run_prices(spark, root, out, as_of, stored),
+        "costs": lambda: costs.run_costs(spark, root, out, as_of, stored),
+        "emissions": lambda: emissions.run_emissions(spark, root, out, as_of, stored),
+    }
+    for (table, build), attr in zip(builders.items(), star.STAGED_ATTRIBUTES.values()):
+        stage(table, build)
+        stored[attr] = sinks.read_current(spark, f"{out}/{table}")
+    staged = {name: stored[attr] for name, attr in star.STAGED_ATTRIBUTES.items()}
+    stage("star", lambda: star.publish_star(spark, staged, f"{out}/star"))
+    marts = star.star_report(spark, f"{out}/star").collect()
+    rows = [(table, sinks.read_current(spark, f"{out}/{table}").count(), marts[0]["build_status"]) for table in BASE_TABLES]
+    sinks.write_text(spark, f"{run}/finished", "done")
+    return spark.createDataFrame(rows + [tuple(r) for r in marts], "table_name string, rows bigint, build_status string")
 
 
 def full_refresh(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
-    """Run the full refresh into a fresh run folder under the shared work folder."""
-    return run_full_refresh(spark, root, sinks.new_run_folder(spark, "full_refresh"), as_of)
+    """Run the full refresh of ``root`` in its own folder under the shared work folder, where a stopped run is resumed."""
+    return run_full_refresh(spark, root, f"{sinks.work_root(spark)}/full_refresh/{hashlib.md5(root.encode()).hexdigest()[:12]}", as_of)

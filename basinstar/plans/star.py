@@ -16,6 +16,10 @@ from basinstar.sources import sinks
 log = logging.getLogger(__name__)
 
 MART_PARTITIONS = {"fact_production_enriched": ("date_key",)}
+# Staging names and the Workload properties that build them, in dependency order.
+STAGED_ATTRIBUTES = {
+    "stg_production": "clean_filings", "stg_wells": "register", "stg_prices": "prices", "stg_costs": "costs", "stg_emissions": "emissions",
+}
 # Published mart names and the Workload properties that build them, in dependency order.
 MART_ATTRIBUTES = (
     ("dim_date", "dim_date"),
@@ -40,7 +44,11 @@ def build_dim_region(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_
 
 
 def build_fact_production(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
-    return Workload(spark, root, as_of).fact_production
+    """Store the production fact partitioned by month in a fresh run folder and return the stored table."""
+    path = f"{sinks.new_run_folder(spark, 'build_fact_production')}/fact_production_enriched"
+    w = Workload(spark, root, as_of)
+    sinks.write_table(w.fact_production, path, partition_by=MART_PARTITIONS["fact_production_enriched"])
+    return sinks.read_current(spark, path).select(*w.fact_production.columns)
 
 
 def build_fact_monthly_kpis(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
@@ -51,96 +59,90 @@ def build_fact_emissions_scope(spark: SparkSession, root: str, as_of: date = C.D
     return Workload(spark, root, as_of).fact_emissions_scope
 
 
-def publish_star(spark: SparkSession, staged: dict[str, DataFrame], out: str, fail_on_error: bool = True) -> DataFrame:
-    """Build the six marts from the staged base tables, store them, test them; return ``table_name, rows``.
+def publish_star(spark: SparkSession, staged: dict[str, DataFrame], out: str) -> DataFrame:
+    """Build the six marts from the staged base tables, store and test them; return ``table_name, rows, build_status``.
 
     Staged tables are exposed as temporary views; marts are stored as
     tables under ``out`` (the production fact partitioned by month) and also
-    exposed as views. The data-test summary is stored under
-    ``out/data_tests``; an error-severity failure raises after everything is
-    stored, so the failing tables can be inspected.
+    exposed as views. The data-test summary is stored under ``out/data_tests``.
+    A failed error-severity test marks the build as failed; its tables are
+    still delivered, so they can be inspected.
     """
     w = _StagedWorkload(spark, staged)
     sinks.publish_views(ops.stage_views(staged))
     stored: dict[str, DataFrame] = {}
     for name, attr in MART_ATTRIBUTES:
-        df = getattr(w, attr)
         path = f"{out}/{name}"
-        sinks.write_table(df, path, partition_by=MART_PARTITIONS.get(name))
+        sinks.write_table(getattr(w, attr), path, partition_by=MART_PARTITIONS.get(name))
         stored[name] = sinks.read_current(spark, path)
         # Later marts read the stored ones, so each is computed once.
         w.use_stored(name, stored[name])
     sinks.publish_views(stored)
-    summary_path = f"{out}/data_tests"
-    sinks.write_table(Q.summarise(Q.all_checks(staged, stored)), summary_path)
-    summary = sinks.read_current(spark, summary_path)
-    rows = summary.collect()
-    for r in rows:
-        if r["status"] != "pass":
-            log.warning("data test %s: %s (%d)", r["check_name"], r["status"], r["violations"])
-    counts = _row_counts(spark, stored)
-    if fail_on_error:
-        Q.raise_on_failure(rows)
-    return counts
+    sinks.write_table(Q.summarise(Q.all_checks({**staged, **stored})), f"{out}/data_tests")
+    return star_report(spark, out)
 
 
-def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    data = [(name, df.count()) for name, df in tables.items()]
-    return spark.createDataFrame(data, "table_name string, rows bigint")
+def star_report(spark: SparkSession, out: str) -> DataFrame:
+    """``table_name, rows, build_status`` of a star stored under ``out``."""
+    summary = sinks.read_current(spark, f"{out}/data_tests").collect()
+    for r in summary:
+        if r["status"] != "pass":
+            log.warning("data test %s: %s (%d)", r["check_name"], r["status"], r["violations"])
+    status = Q.build_status(summary)
+    rows = [(name, sinks.read_current(spark, f"{out}/{name}").count(), status) for name, _ in MART_ATTRIBUTES]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, build_status string")
 
 
 class _StagedWorkload(Workload):
     """A workload whose base tables are given (stored) rather than derived from raw inputs."""
 
     def __init__(self, spark: SparkSession, staged: dict[str, DataFrame]):
-        super().__init__(spark, root="")
-        self.__dict__.update({
-            "clean_filings": staged["stg_production"],
-            "register": staged["stg_wells"],
-            "prices": staged["stg_prices"],
-            "costs": staged["stg_costs"],
-            "emissions": staged["stg_emissions"],
-        })
+        super().__init__(spark, root="", stored={attr: staged[name] for name, attr in STAGED_ATTRIBUTES.items()})
 
     def use_stored(self, mart: str, df: DataFrame) -> None:
         self.__dict__[dict(MART_ATTRIBUTES)[mart]] = df
 
 
+class _TablesOf(dict):
+    """A workload's tables under their published names, each planned when it is asked for."""
+
+    def __init__(self, w: Workload):
+        super().__init__()
+        self.w = w
+
+    def __missing__(self, name: str) -> DataFrame:
+        return getattr(self.w, {**STAGED_ATTRIBUTES, **dict(MART_ATTRIBUTES)}[name])
+
+
+def _stored_base(spark: SparkSession, root: str, out: str, as_of: date) -> dict[str, DataFrame]:
+    """The five base tables, written under ``out`` in dependency order, so that each is computed once."""
+    stored: dict[str, DataFrame] = {}
+    for name, attr in STAGED_ATTRIBUTES.items():
+        sinks.write_table(getattr(Workload(spark, root, as_of, stored=stored), attr), f"{out}/{name}")
+        stored[attr] = sinks.read_current(spark, f"{out}/{name}")
+    return {name: stored[attr] for name, attr in STAGED_ATTRIBUTES.items()}
+
+
 def build_star_schema(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     """Build, store and test the star schema from the landed inputs in a fresh run folder."""
-    w = Workload(spark, root, as_of)
     out = sinks.new_run_folder(spark, "build_star_schema")
-    return publish_star(spark, w.staged(), out)
+    return publish_star(spark, _stored_base(spark, root, out, as_of), out)
 
 
-def checkpointed_star(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> tuple[dict, dict]:
-    """Base tables and marts, each computed once and checkpointed in dependency order.
+def run_data_tests(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Stored summary of all data tests: ``check_name, severity, violations, status``.
 
-    The data tests read every mart several times; reliable checkpoints in the
-    session's checkpoint folder cut the lineage so nothing is recomputed, and
-    survive the loss of an executor.
+    A run whose summary holds the status ``fail`` has failed.
     """
-    sinks.ensure_checkpoint_dir(spark)
-    w = Workload(spark, root, as_of)
-    staged = {name: df.checkpoint() for name, df in w.staged().items()}
-    sw = _StagedWorkload(spark, staged)
-    marts = {}
-    for name, attr in MART_ATTRIBUTES:
-        marts[name] = getattr(sw, attr).checkpoint()
-        sw.use_stored(name, marts[name])
-    return staged, marts
-
-
-def run_data_tests(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
-    """Summary of all data tests: ``check_name, severity, violations, status``."""
-    staged, marts = checkpointed_star(spark, root, as_of)
-    return Q.summarise(Q.all_checks(staged, marts))
+    out = sinks.new_run_folder(spark, "run_data_tests")
+    publish_star(spark, _stored_base(spark, root, out, as_of), out)
+    return sinks.read_current(spark, f"{out}/data_tests")
 
 
 def _check(name: str):
     def run(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
         w = Workload(spark, root, as_of)
-        return Q.all_checks(w.staged(), w.marts())[name]
+        return Q.CHECKS[name](_TablesOf(w))
 
     run.__name__ = name
     run.__doc__ = f"Violations of the ``{name}`` data test over the star built from ``root``."

@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from basinstar import config as C
@@ -25,25 +24,21 @@ from basinstar.sources import landed
 from basinstar.sources.register_file import split_register_lines
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    """Mark a base table for reuse: several branches of one query read each base table."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class Workload:
     """Lazy tables of one data root at one as-of date.
 
-    The five base tables (clean filings, register, prices, costs, emissions)
-    are persisted when first computed, because the marts read each of them
-    from several branches; cached blocks lost with an executor are recomputed
-    from their lineage. Scheduled jobs store the base tables instead.
+    Nothing is cached: every query reads its inputs as they are when it runs.
+    ``stored`` holds tables that were written before, by property name; they
+    are read instead of being derived again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF, rate_card: C.RateCard | None = None):
+    def __init__(self, spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF, rate_card: C.RateCard | None = None,
+                 stored: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.rate_card = rate_card or C.RateCard()
+        self.__dict__.update(stored or {})
 
     # Inputs -------------------------------------------------------------
     @cached_property
@@ -82,11 +77,7 @@ class Workload:
     # Base tables --------------------------------------------------------
     @cached_property
     def clean_filings(self) -> DataFrame:
-        """Clean filings, persisted: every branch of a query (volumes, weights, emissions,
-        the price grid, the fact) reads them, so the raw table is scanned once per
-        session. Cached blocks lost with an executor are recomputed from the scan.
-        Scheduled jobs store the table instead (see :mod:`basinstar.plans.refresh`)."""
-        return _persisted(filings_ops.clean_filings(self.filings, self.as_of))
+        return filings_ops.clean_filings(self.filings, self.as_of)
 
     @cached_property
     def monthly_volumes(self) -> DataFrame:
@@ -102,7 +93,7 @@ class Workload:
 
     @cached_property
     def register(self) -> DataFrame:
-        return _persisted(wells_ops.latest_per_well(self.register_rows))
+        return wells_ops.latest_per_well(self.register_rows)
 
     @cached_property
     def price_grid(self) -> DataFrame:
@@ -110,11 +101,11 @@ class Workload:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return _persisted(prices_ops.monthly_prices(self.price_items, self.price_grid))
+        return prices_ops.monthly_prices(self.price_items, self.price_grid)
 
     @cached_property
     def costs(self) -> DataFrame:
-        return _persisted(costs_ops.well_costs(self.monthly_volumes, self.register, self.incidents, self.rate_card))
+        return costs_ops.well_costs(self.monthly_volumes, self.register, self.incidents, self.rate_card)
 
     @cached_property
     def emitting_lines(self) -> DataFrame:
@@ -122,7 +113,7 @@ class Workload:
 
     @cached_property
     def emissions(self) -> DataFrame:
-        return _persisted(emissions_ops.well_emissions(self.emitting_lines, self.operator_well_volumes))
+        return emissions_ops.well_emissions(self.emitting_lines, self.operator_well_volumes)
 
     # Marts --------------------------------------------------------------
     @cached_property
@@ -168,24 +159,3 @@ class Workload:
         for attr, table in stored.items():
             w.__dict__[attr] = sinks.read_current(spark, f"{folder}/{table}")
         return w
-
-    def marts(self) -> dict[str, DataFrame]:
-        """The six marts under their published names, in dependency order."""
-        return {
-            "dim_date": self.dim_date,
-            "dim_puits": self.dim_well,
-            "fact_production_enriched": self.fact_production,
-            "fact_emissions_scope": self.fact_emissions_scope,
-            "fact_kpis_mensuels": self.fact_monthly_kpis,
-            "dim_region": self.dim_region,
-        }
-
-    def staged(self) -> dict[str, DataFrame]:
-        """The five base tables under their staging names."""
-        return {
-            "stg_production": self.clean_filings,
-            "stg_wells": self.register,
-            "stg_prices": self.prices,
-            "stg_costs": self.costs,
-            "stg_emissions": self.emissions,
-        }

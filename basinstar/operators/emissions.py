@@ -105,11 +105,14 @@ def allocate_facility_emissions(lines: DataFrame, weights: DataFrame) -> DataFra
 def unallocated_emissions(lines: DataFrame, weights: DataFrame) -> DataFrame:
     """Facility emissions whose operator has no marketed production that month, per facility."""
     producing = weights.select("operator_id", "date_key").distinct()
+    tonnes = [F.sum(gas).alias(gas) for gas in ("co2_tonnes", "ch4_tonnes")]
     return (
         lines.where(~F.col("is_well"))
+        .groupBy("operator_id", "uwi", "date_key")
+        .agg(*tonnes)
         .join(producing, ["operator_id", "date_key"], "left_anti")
         .groupBy(F.col("uwi").alias("facility_id"), "date_key")
-        .agg(F.sum("co2_tonnes").alias("co2_tonnes"), F.sum("ch4_tonnes").alias("ch4_tonnes"))
+        .agg(*tonnes)
         .withColumn("co2eq_total", co2e(F.col("co2_tonnes"), F.col("ch4_tonnes")))
     )
 
@@ -186,6 +189,42 @@ def reconcile_emissions(lines: DataFrame, emissions: DataFrame, volumes: DataFra
     )
 
 
+def _operator_months(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per filing operator and month: tonnes, CO2e filed at wells and at facilities, and marketed boe.
+
+    An amount is null where the operator has no such line that month.
+    """
+    line_co2e = co2e(F.col("co2_tonnes"), F.col("ch4_tonnes"))
+    emitted = lines.groupBy("operator_id", "date_key").agg(
+        F.sum("co2_tonnes").alias("co2_tonnes"),
+        F.sum("ch4_tonnes").alias("ch4_tonnes"),
+        F.sum(F.when(F.col("is_well"), line_co2e)).alias("well_co2e"),
+        F.sum(F.when(~F.col("is_well"), line_co2e)).alias("facility_co2e"),
+    )
+    boe = weights.groupBy("operator_id", "date_key").agg(F.sum("volume_boe").alias("boe"))
+    return emitted.join(boe, ["operator_id", "date_key"], "full")
+
+
+def emissions_by_operator(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """Emissions and marketed boe per filing operator and month, with CO2e by origin.
+
+    Every emitting line counts for the operator that filed it. Facility emissions are
+    allocated in months in which the operator has marketed production, and
+    unallocated in others. An amount without lines is 0.
+    """
+    months = _operator_months(lines, weights).fillna(0.0, ["co2_tonnes", "ch4_tonnes", "well_co2e", "facility_co2e"])
+    total = co2e(F.col("co2_tonnes"), F.col("ch4_tonnes"))
+    return months.select(
+        "operator_id", "date_key", "co2_tonnes", "ch4_tonnes",
+        total.alias("co2e_total"),
+        F.col("well_co2e").alias("co2e_declared"),
+        F.when(F.col("boe").isNotNull(), F.col("facility_co2e")).otherwise(F.lit(0.0)).alias("co2e_allocated"),
+        F.when(F.col("boe").isNull(), F.col("facility_co2e")).otherwise(F.lit(0.0)).alias("co2e_unallocated"),
+        F.coalesce("boe", F.lit(0.0)).alias("production_boe"),
+        F.try_divide(total, F.col("boe")).alias("co2e_per_boe"),
+    )
+
+
 def operator_carbon_intensity(lines: DataFrame, weights: DataFrame) -> DataFrame:
     """Declared emissions and marketed boe per filing operator over the window, with intensity.
 
@@ -195,21 +234,11 @@ def operator_carbon_intensity(lines: DataFrame, weights: DataFrame) -> DataFrame
     the operator's production) is shown on its own. Operators that only
     produce or only emit appear with the other side null.
     """
-    producing = weights.select("operator_id", "date_key").distinct().withColumn("_producing", F.lit(True))
-    emitted = (
-        lines.join(producing, ["operator_id", "date_key"], "left")
-        .groupBy("operator_id")
-        .agg(
-            F.sum("co2_tonnes").alias("co2_tonnes"),
-            F.sum(co2e(F.col("co2_tonnes"), F.col("ch4_tonnes"))).alias("co2e_tonnes"),
-            F.sum(
-                F.when(~F.col("is_well") & F.col("_producing").isNull(), co2e(F.col("co2_tonnes"), F.col("ch4_tonnes")))
-                .otherwise(F.lit(0.0))
-            ).alias("unallocated_co2e"),
-        )
-    )
-    boe = weights.groupBy("operator_id").agg(F.sum("volume_boe").alias("volume_boe"))
-    return boe.join(emitted, "operator_id", "full").select(
-        "operator_id", "volume_boe", "co2_tonnes", "co2e_tonnes", "unallocated_co2e",
-        F.try_divide(F.col("co2_tonnes"), F.col("volume_boe")).alias("carbon_intensity"),
+    unallocated = F.when(F.col("boe").isNull(), F.coalesce("facility_co2e", F.lit(0.0))).otherwise(F.lit(0.0))
+    totals = _operator_months(lines, weights).groupBy("operator_id").agg(
+        F.sum("boe").alias("volume_boe"),
+        F.sum("co2_tonnes").alias("co2_tonnes"),
+        F.sum(co2e(F.col("co2_tonnes"), F.col("ch4_tonnes"))).alias("co2e_tonnes"),
+        F.sum(F.when(F.col("co2_tonnes").isNotNull(), unallocated)).alias("unallocated_co2e"),
     )
+    return totals.withColumn("carbon_intensity", F.try_divide(F.col("co2_tonnes"), F.col("volume_boe")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinstar import config as C
-from basinstar.functions.calendar import month_key, parse_year_month
+from basinstar.functions.calendar import month_key, parse_year_month, year_month_text
 from basinstar.functions.units import boe_from_raw, null_if_nan
 
 CLEAN_COLUMNS = (
@@ -232,3 +232,33 @@ def reporting_grid(clean: DataFrame, as_of: date) -> DataFrame:
         month_key("date").alias("date_key"),
         F.date_format("date", "yyyy-MM").isin(months).alias("in_file_window"),
     )
+
+
+def filing_restatements(filings: DataFrame, as_of: date) -> DataFrame:
+    """Marketed boe per production month and product that was filed late, repeated or withdrawn.
+
+    ``filings`` holds all columns of the filing table: lines equal in every one of
+    them are copies. Copies stay in the on-time and late amounts, as in the clean
+    filings. Withdrawn are lines that would be kept but for their negative volume.
+    """
+    window = window_lines(filings, window_months(as_of))
+    copies = window.where(F.col("activity_id") == C.PRODUCING_ACTIVITY).groupBy(*window.columns).agg(F.count(F.lit(1)).alias("copies"))
+    lines = marketed(with_boe(type_filings(copies, ("file_month", "copies")))).where(
+        rule_uwi_not_null() & rule_product_accepted() & F.col("date").isNotNull() & F.col("volume_brut").isNotNull()
+    )
+    kept, on_time = rule_volume_valid(), F.col("file_month") <= year_month_text("date")
+    boe = F.col("volume_boe") * F.col("copies")
+
+    def total(rows: Column, amount: Column = boe) -> Column:
+        return F.sum(F.when(rows, amount).otherwise(F.lit(0.0)))
+
+    amounts = lines.groupBy("date_key", "product_type").agg(
+        total(kept & on_time).alias("on_time_boe"),
+        total(kept & ~on_time).alias("late_boe"),
+        total(kept, F.col("volume_boe") * (F.col("copies") - 1)).alias("repeated_boe"),
+        total(~kept).alias("withdrawn_boe"),
+    )
+    return amounts.select(
+        "date_key", "product_type", "on_time_boe", "late_boe",
+        F.try_divide(F.col("late_boe"), F.col("on_time_boe") + F.col("late_boe")).alias("late_share"), "repeated_boe", "withdrawn_boe",
+    )

@@ -16,12 +16,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basinstar.functions.calendar import key_to_month_index, month_index_to_date, month_key
-from basinstar.functions.scalars import scalar_columns
+from basinstar.functions.scalars import scalar_columns, scalar_value
 from basinstar.operators.measures import monthly_series
 
 HORIZON = 6
@@ -83,18 +83,15 @@ def student_t_quantile(p: float, df: float) -> float:
     return (lo + hi) / 2.0
 
 
-@F.pandas_udf(T.DoubleType())
-def _t_quantile_975(df: pd.Series) -> pd.Series:
-    cache: dict[float, float] = {}
-    out = []
-    for v in df:
-        if v is None or (isinstance(v, float) and math.isnan(v)) or v < 1:
-            out.append(None)
-        else:
-            if v not in cache:
-                cache[v] = student_t_quantile(0.5 + LEVEL / 2.0, float(v))
-            out.append(cache[v])
-    return pd.Series(out, dtype="float64")
+def t_quantile(df: Column, p: float) -> Column:
+    """The ``p`` quantile of Student's t per row; null without a degree of freedom."""
+
+    @F.pandas_udf(T.DoubleType())
+    def quantile(values: pd.Series) -> pd.Series:
+        known = {v: student_t_quantile(p, float(v)) for v in values.dropna().unique() if v >= 1}
+        return values.map(known).astype("float64")
+
+    return quantile(df)
 
 
 def _calendar_bounds(calendar: DataFrame) -> list:
@@ -105,20 +102,23 @@ def _calendar_bounds(calendar: DataFrame) -> list:
     ))
 
 
-def linear_trend_forecast(rows: DataFrame, calendar: DataFrame, by: Sequence[str], horizon: int = HORIZON) -> DataFrame:
+def linear_trend_forecast(
+    rows: DataFrame, calendar: DataFrame, by: Sequence[str], horizon: int = HORIZON, level: float = LEVEL, ignore_last: int = 0
+) -> DataFrame:
     """Least-squares line through each group's monthly production, extended ``horizon`` months.
 
-    ``x`` counts months from the calendar's first month; forecasts are for
-    the months after the calendar's last month. The band is
+    ``x`` counts months from the calendar's first month. The calendar's ``ignore_last``
+    latest months are not fitted; forecasts are for the months after the fitted ones.
+    The band holds a month's production with probability ``level``: it is
     ``t * s * sqrt(1 + 1/n + (x0 - mean x)^2 / Sxx)`` with ``n - 2`` degrees of freedom.
     """
     bounds = _calendar_bounds(calendar)
-    series = monthly_series(rows, by).select("*", *bounds).withColumn(
+    series = monthly_series(rows, by).select("*", *bounds).withColumn("_last_idx", F.col("_last_idx") - ignore_last).withColumn(
         "x", (key_to_month_index("date_key") - F.col("_first_idx")).cast("double")
     )
-    y, x = F.col("production_boe"), F.col("x")
+    y, x = F.when(key_to_month_index("date_key") <= F.col("_last_idx"), F.col("production_boe")), F.col("x")
     fit = series.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(y).alias("n"),
         F.regr_slope(y, x).alias("b"),
         F.regr_intercept(y, x).alias("a"),
         F.regr_avgx(y, x).alias("mx"),
@@ -130,7 +130,7 @@ def linear_trend_forecast(rows: DataFrame, calendar: DataFrame, by: Sequence[str
     )
     sse = F.greatest(F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx")), F.lit(0.0))
     fit = fit.withColumn("s", F.when(F.col("n") >= 3, F.sqrt(sse / (F.col("n") - 2)))).withColumn(
-        "t", F.when(F.col("n") >= 3, _t_quantile_975((F.col("n") - 2).cast("double")))
+        "t", F.when(F.col("n") >= 3, t_quantile((F.col("n") - 2).cast("double"), 0.5 + level / 2))
     )
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     x0 = (F.col("_last_idx") + F.col("horizon") - F.col("_first_idx")).cast("double")
@@ -148,6 +148,29 @@ def linear_trend_forecast(rows: DataFrame, calendar: DataFrame, by: Sequence[str
     )
 
 
+def backtest_trend_forecast(rows: DataFrame, calendar: DataFrame, by: str, months: int = HORIZON, level: float = 0.8) -> DataFrame:
+    """The trend forecast of the calendar's last ``months`` months, made without them, beside what was produced.
+
+    Every value of ``by`` has a row per month; what can't be known is null.
+    """
+    forecast = linear_trend_forecast(rows, calendar, [by], months, level, ignore_last=months).withColumnRenamed(by, "series")
+    produced = monthly_series(rows, [by]).select(F.col(by).alias("series"), "date_key", F.col("production_boe").alias("actual"))
+    last = scalar_value(calendar.agg(key_to_month_index(F.max("date_key"))))
+    tested = rows.select(F.col(by).alias("series")).distinct().select("series", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("horizon"))
+    tested = tested.withColumn("date_key", month_key(month_index_to_date(last - months + F.col("horizon"))))
+
+    def attach(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        same = left["series"].eqNullSafe(right["series"]) & (left["date_key"] == right["date_key"])
+        return left.join(right, same, "left").select(*[left[c] for c in left.columns], *[right[c] for c in columns])
+
+    compared = attach(attach(tested, forecast, ["forecast", "lower", "upper"]), produced, ["actual"])
+    return compared.select(
+        F.col("series").alias(by), "horizon", "date_key", "forecast", "lower", "upper", "actual",
+        (F.col("forecast") - F.col("actual")).alias("error"),
+        F.when(F.col("actual").isNotNull() & F.col("lower").isNotNull(), F.col("actual").between(F.col("lower"), F.col("upper"))).alias("inside"),
+    )
+
+
 def holt_fit(y: np.ndarray) -> tuple[float, float, float, float, float]:
     """Grid-searched Holt smoothing: ``alpha, beta, level, trend, sigma2`` of one-step errors.
 

@@ -230,7 +230,8 @@ def role_kpis(fact: DataFrame, wells: DataFrame, kpis: DataFrame, scope: DataFra
     )
 
 
-SELECTION_COLUMNS = ("region", "status", "operator_name", "uwi", "product", "year", "month")
+WELL_SELECTIONS = ("region", "status", "operator_name", "uwi")
+SELECTION_COLUMNS = (*WELL_SELECTIONS, "product", "year", "month")
 
 
 def slice_star(fact: DataFrame, wells: DataFrame, selection: dict) -> DataFrame:
@@ -245,7 +246,7 @@ def slice_star(fact: DataFrame, wells: DataFrame, selection: dict) -> DataFrame:
     if unknown:
         raise ValueError(f"no slicer for {', '.join(unknown)}; there are {', '.join(SELECTION_COLUMNS)}")
     kept_wells = wells
-    for col in ("region", "status", "operator_name", "uwi"):
+    for col in WELL_SELECTIONS:
         if col in selection:
             kept_wells = kept_wells.where(F.col(col).isin(*selection[col]))
     rows = fact
@@ -256,12 +257,38 @@ def slice_star(fact: DataFrame, wells: DataFrame, selection: dict) -> DataFrame:
         rows = rows.where(reduce(Column.__or__, years, F.lit(False)))
     if "month" in selection:
         rows = rows.where(F.col("date_key").isin(*selection["month"]))
-    if any(col in selection for col in ("region", "status", "operator_name", "uwi")):
+    if any(col in selection for col in WELL_SELECTIONS):
         keys = kept_wells.select(F.upper(F.trim("uwi")).alias("_k")).distinct()
         rows = rows.withColumn("_k", F.upper(F.trim("uwi"))).join(keys, "_k", "left_semi").drop("_k")
     return rows
 
 
+def linked_slicer_values(fact: DataFrame, wells: DataFrame, calendar: DataFrame, regions: DataFrame, selection: dict) -> DataFrame:
+    """Choices that each slicer still offers under the selections made on the others.
+
+    Selections reach the fact from its dimensions, never the other way: wells don't
+    depend on months or products, and the region list is always whole.
+    """
+    def offered(slicer: str, df: DataFrame, col: str) -> DataFrame:
+        return df.select(F.lit(slicer).alias("slicer"), F.col(col).cast("string").alias("value")).where("value IS NOT NULL")
+
+    def under_others(df: DataFrame, own: str, columns: dict[str, str]) -> DataFrame:
+        for key, col in columns.items():
+            if key in selection and key != own:
+                df = df.where(F.col(col).isin(*selection[key]))
+        return df
+
+    products = slice_star(fact, wells, {key: values for key, values in selection.items() if key != "product"})
+    parts = [offered("region", regions, "region"), offered("product", products, "product_type")]
+    of_wells = {col: col for col in WELL_SELECTIONS}
+    for slicer, col in (("operator", "operator_name"), ("status", "status"), ("uwi", "uwi")):
+        parts.append(offered(slicer, under_others(wells, col, of_wells), col))
+    of_months = {"year": "annee", "month": "date_key"}
+    for slicer, col in of_months.items():
+        parts.append(offered(slicer, under_others(calendar, slicer, of_months), col))
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def sliced_cards(fact: DataFrame, wells: DataFrame, selection: dict) -> DataFrame:
     rows = slice_star(fact, wells, selection)
     return M.measures(rows, []).select("production_boe", "revenue", "opex_per_boe", "carbon_intensity", "producing_wells")

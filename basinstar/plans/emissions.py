@@ -62,3 +62,9 @@ def operator_carbon_intensity(spark: SparkSession, root: str, as_of: date = C.DE
     """Declared CO2, CO2e and marketed boe per filing operator, with CO2 per boe."""
     w = Workload(spark, root, as_of)
     return ops.operator_carbon_intensity(w.emitting_lines, w.operator_well_volumes)
+
+
+def emissions_by_operator(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """CO2e and marketed boe per filing operator and month."""
+    w = Workload(spark, root, as_of)
+    return ops.emissions_by_operator(w.emitting_lines, w.operator_well_volumes)

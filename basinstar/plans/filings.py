@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basinstar import config as C
 from basinstar.operators import filings as ops
 from basinstar.plans.workload import Workload
-from basinstar.sources import sinks
+from basinstar.sources import landed, sinks
 
 log = logging.getLogger(__name__)
 
@@ -90,3 +90,8 @@ def monthly_volumes(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_O
 
 def operator_well_volumes(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     return Workload(spark, root, as_of).operator_well_volumes
+
+
+def filing_restatements(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """How far each month's production rests on late, repeated or withdrawn lines."""
+    return ops.filing_restatements(landed.read_table(spark, root, landed.FILINGS), as_of)

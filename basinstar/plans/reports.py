@@ -20,6 +20,9 @@ from basinstar.plans.workload import Workload
 # The selection behind the sliced headline cards: values within a column are alternatives.
 DEFAULT_SELECTION = {"region": ("Nord", "Central"), "status": ("ACTIVE",), "product": ("GAS",), "year": (2025,)}
 
+# The selections under which the remaining slicer choices are listed.
+DEFAULT_LINKED_SELECTION = {"year": (2025,), "month": (202503,), "region": ("Nord", "Central"), "status": ("ACTIVE",), "product": ("GAS",)}
+
 
 def _star(spark: SparkSession, root: str, as_of: date, *attributes: str) -> tuple[Workload, DataFrame]:
     w = Workload(spark, root, as_of)
@@ -135,6 +138,12 @@ def slicer_values(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF)
     return R.slicer_values(w.fact_production, w.dim_well, w.dim_date)
 
 
+def linked_slicer_values(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF, selection: dict | None = None) -> DataFrame:
+    """What each slicer offers once the other selections are made."""
+    w = Workload(spark, root, as_of)
+    return R.linked_slicer_values(w.fact_production, w.dim_well, w.dim_date, w.dim_region, selection or DEFAULT_LINKED_SELECTION)
+
+
 def role_restricted_kpis(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     w = Workload(spark, root, as_of)
     return R.role_kpis(w.fact_production, w.dim_well, w.fact_monthly_kpis, w.fact_emissions_scope)
@@ -150,6 +159,12 @@ def forecast_production_trend(spark: SparkSession, root: str, as_of: date = C.DE
     return FC.linear_trend_forecast(rows, w.dim_date, ["region"])
 
 
+def backtest_production_forecast(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """How the trend forecast would have done over the last six months, per region."""
+    w, rows = _star(spark, root, as_of)
+    return FC.backtest_trend_forecast(rows, w.dim_date, "region")
+
+
 def forecast_production_smoothing(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF, by: str = "region") -> DataFrame:
     """Holt forecasts per region by default; ``by`` may also be ``uwi`` or ``operator_name``."""
     w, rows = _star(spark, root, as_of, "region", "operator_name")

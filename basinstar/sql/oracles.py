@@ -89,6 +89,13 @@ QUERY_FRAGMENTS = {
     "reconcile_emissions": "reconcile_emissions",
     "check_price_feed": "check_price_feed",
     "check_price_bands": "check_price_bands",
+    "emissions_by_operator": "emissions_by_operator",
+    "filing_restatements": "filing_restatements",
+    "well_payout": "well_payout",
+    "well_decline_rates": "well_decline_rates",
+    "idle_wells": "idle_wells",
+    "offset_well_benchmark": "offset_well_benchmark",
+    "linked_slicer_values": "linked_slicer_values",
 }
 
 

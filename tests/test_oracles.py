@@ -60,6 +60,13 @@ MODULES = {
     "reconcile_emissions": "emissions",
     "check_price_feed": "prices",
     "check_price_bands": "prices",
+    "emissions_by_operator": "emissions",
+    "filing_restatements": "filings",
+    "well_payout": "portfolio",
+    "well_decline_rates": "portfolio",
+    "idle_wells": "portfolio",
+    "offset_well_benchmark": "portfolio",
+    "linked_slicer_values": "reports",
 }
 
 
@@ -81,7 +88,8 @@ def test_query_matches_reference_sql(spark, small, duck, query):
     assert diff is None, diff
 
 
-ODD_CORE = ("ingest_filings", "monthly_volumes", "build_well_register", "build_monthly_prices", "build_well_emissions", "build_fact_production")
+ODD_CORE = ("ingest_filings", "monthly_volumes", "build_well_register", "build_monthly_prices", "build_well_emissions", "build_fact_production",
+            "emissions_by_operator", "filing_restatements", "well_payout", "well_decline_rates", "idle_wells", "offset_well_benchmark", "linked_slicer_values")
 
 
 @pytest.fixture(scope="module")

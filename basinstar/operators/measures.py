@@ -26,6 +26,12 @@ def star_rows(fact: DataFrame, wells: DataFrame, attributes: Sequence[str] = ("r
     return fact.join(wells.select("uwi", *attributes), "uwi", "left")
 
 
+def well_totals(fact: DataFrame) -> DataFrame:
+    """The fact's amounts added up per well: enough for measures over all months, and far fewer rows to join."""
+    amounts = ("volume_boe", "revenu_estime_cad", "opex_cad", "co2_tonnes", "co2eq_tonnes")
+    return fact.groupBy("uwi").agg(*[F.sum(c).alias(c) for c in amounts])
+
+
 def anchor(calendar: DataFrame) -> Column:
     """The calendar's latest month, as a value."""
     return scalar_value(calendar.agg(F.max("date_key")))

@@ -199,12 +199,12 @@ def _visible_to(region, roles: Sequence[str]):
 def role_kpis(fact: DataFrame, wells: DataFrame, kpis: DataFrame, scope: DataFrame, roles: Sequence[str] = C.REPORT_ROLES) -> DataFrame:
     """Headline figures per reporting role in one pass over each table.
 
-    Each row is tagged with the roles that may see it (Admin, plus the role of
+    The fact is added up per well first. Each row is then tagged with the roles that may see it (Admin, plus the role of
     its region), exploded, and aggregated by role; the same rule as
     :func:`restrict_to_role`, without reading the fact once per role.
     """
     tagged_fact = (
-        fact.join(wells.select("uwi", "region"), "uwi", "left")
+        M.star_rows(M.well_totals(fact), wells)
         .select("*", F.explode(_visible_to(F.col("region"), roles)).alias("role"))
     )
     figures = M.measures(tagged_fact, ["role"]).select("role", "production_boe", "revenue", "opex_per_boe", "carbon_intensity")

@@ -66,12 +66,10 @@ def residual_wells(clean: DataFrame, register: DataFrame) -> DataFrame:
 
     One row per normalised id, represented by its smallest spelling as filed.
     """
-    filed = marketed(clean).select("uwi").where(F.col("uwi").isNotNull()).withColumn("_k", normalised_key())
+    filed = marketed(clean).where(F.col("uwi").isNotNull()).groupBy(normalised_key().alias("_k")).agg(F.min("uwi").alias("uwi"))
     known = register.select(normalised_key().alias("_k"))
     return (
         filed.join(known, "_k", "left_anti")
-        .groupBy("_k")
-        .agg(F.min("uwi").alias("uwi"))
         .select(
             "uwi",
             *[F.lit(None).cast("string").alias(c) for c in ("operator_name", "area")],

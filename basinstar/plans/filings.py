@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basinstar import config as C
 from basinstar.operators import filings as ops
 from basinstar.plans.workload import Workload
+from basinstar.sources import archives as archive_files
 from basinstar.sources import landed, sinks
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,29 @@ def ingest_filings(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF
     return sinks.read_current(spark, table)
 
 
+def run_archive_ingest(archives: DataFrame, out: str, as_of: date = C.DEFAULT_AS_OF) -> str:
+    """Write the clean filings of monthly archives (Parquet and CSV) under ``out``; return the table path.
+
+    ``archives`` has ``archive, file_month, content``. Archives outside the window are
+    ignored. One that can't be read adds no line; ``out/reports/archives`` says why.
+    """
+    spark = archives.sparkSession
+    rows = archive_files.archive_rows(archives.where(F.col("file_month").isin(ops.window_months(as_of))))
+    sinks.write_table(rows, f"{out}/archive_rows")
+    lines, status = archive_files.split_archive_rows(sinks.read_current(spark, f"{out}/archive_rows"))
+    sinks.write_table(status, f"{out}/reports/archives")
+    for row in sinks.read_current(spark, f"{out}/reports/archives").where("error IS NOT NULL").toLocalIterator():
+        log.warning("archive %s of %s skipped: %s", row["archive"], row["file_month"], row["error"])
+    sinks.write_table(ops.clean_filings(lines, as_of, keep=("file_month",)), f"{out}/filings", formats=("parquet", "csv"))
+    return f"{out}/filings"
+
+
+def ingest_filing_archives(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Build the clean filings from the downloaded archives, in a fresh run folder, and return them."""
+    archives = landed.read_table(spark, root, landed.FILING_ARCHIVES).withColumnRenamed("archive_id", "archive")
+    return sinks.read_current(spark, run_archive_ingest(archives, sinks.new_run_folder(spark, "ingest_filing_archives"), as_of))
+
+
 def clean_filings(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     """The clean filings as a lazy plan, without writing them."""
     return Workload(spark, root, as_of).clean_filings

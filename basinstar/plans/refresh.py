@@ -14,6 +14,7 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basinstar import config as C
 from basinstar.plans import costs, emissions, filings, prices, star, wells
@@ -67,3 +68,21 @@ def run_full_refresh(spark: SparkSession, root: str, out: str, as_of: date = C.D
 def full_refresh(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     """Run the full refresh of ``root`` in its own folder under the shared work folder, where a stopped run is resumed."""
     return run_full_refresh(spark, root, f"{sinks.work_root(spark)}/full_refresh/{hashlib.md5(root.encode()).hexdigest()[:12]}", as_of)
+
+
+def run_roll_forward(spark: SparkSession, root: str, out: str, earlier: date, later: date) -> DataFrame:
+    """Refresh the tables in ``out`` as of two dates in turn; store and return how the monthly KPIs moved."""
+    kpis = {"production": "production_boe", "revenue": "revenu_estime_cad", "opex": "opex_total_cad", "co2": "co2_tonnes"}
+    runs = []
+    for run, as_of in (("before", earlier), ("after", later)):
+        run_full_refresh(spark, root, out, as_of)
+        stored = sinks.read_current(spark, f"{out}/star/fact_kpis_mensuels")
+        runs.append(stored.select("date_key", "region", *kpis.values(), F.lit(run).alias("run")))
+    moved = [F.max(F.when(F.col("run") == run, F.col(col))).alias(f"{name}_{run}") for name, col in kpis.items() for run in ("before", "after")]
+    sinks.write_table(runs[0].unionByName(runs[1]).groupBy("date_key", "region").agg(*moved), f"{out}/reports/kpi_changes")
+    return sinks.read_current(spark, f"{out}/reports/kpi_changes")
+
+
+def roll_forward_refresh(spark: SparkSession, root: str, earlier: date = date(2026, 7, 15), later: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Refresh one store for a reporting month and then for the next, and compare their monthly KPIs."""
+    return run_roll_forward(spark, root, sinks.new_run_folder(spark, "roll_forward_refresh"), earlier, later)

@@ -30,7 +30,8 @@ def _star(spark: SparkSession, root: str, as_of: date, *attributes: str) -> tupl
 
 
 def measures_by_region(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
-    return M.measures_by_region(_star(spark, root, as_of)[1])
+    w = Workload(spark, root, as_of)
+    return M.measures_by_region(M.star_rows(M.well_totals(w.fact_production), w.dim_well))
 
 
 def last_month_production(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:

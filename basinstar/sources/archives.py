@@ -11,17 +11,22 @@
 * Price payloads: a JSON array (oil, gas) or an object with an
   ``observations`` array (exchange rates); each element keeps its position.
 
-Archives are opened inside executor tasks with ``mapInPandas``; the readers
+Archives are opened inside executor tasks; the readers
 emit the same columns as the landed tables, so the rest of the library does
 not depend on the delivery format.
 """
 
 from __future__ import annotations
 
+import csv
 import io
+import itertools
+import sys
 import zipfile
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,51 +40,73 @@ FILING_CSV_COLUMNS = {
     "ActivityID": "activity_id",
     "Volume": "volume",
 }
-_ARCHIVE_ROWS = T.StructType(
-    [T.StructField("path", T.StringType())]
-    + [T.StructField(c, T.StringType()) for c in FILING_CSV_COLUMNS.values()]
-    + [T.StructField("error", T.StringType())]
+# A row is either a filing line or, with ``lines`` set, the report on its archive.
+_ARCHIVE_SCHEMA = pa.schema(
+    [(c, pa.string()) for c in ("archive", "file_month", *FILING_CSV_COLUMNS.values())] + [("lines", pa.int64()), ("error", pa.string())]
 )
+_ARCHIVE_ROWS = ", ".join(f"{f.name} {'bigint' if f.name == 'lines' else 'string'}" for f in _ARCHIVE_SCHEMA)
+_LINES_AT_ONCE = 50_000
 
 
-def _inner_csv(content: bytes) -> pd.DataFrame:
+def _open_inner(content: bytes | None) -> zipfile.ZipFile:
+    """The zip inside an archive, after its first member was read once to the end, which finds any damage."""
+    if content is None:
+        raise ValueError("no content")
     with zipfile.ZipFile(io.BytesIO(content)) as outer:
-        inner_bytes = outer.read(outer.namelist()[0])
-    with zipfile.ZipFile(io.BytesIO(inner_bytes)) as inner:
-        raw = inner.read(inner.namelist()[0])
-    return pd.read_csv(io.BytesIO(raw), dtype=str, encoding="ISO-8859-1", keep_default_na=False, na_values=[""])
+        inner = zipfile.ZipFile(io.BytesIO(outer.read(outer.namelist()[0])))
+    with inner.open(inner.namelist()[0]) as member:
+        while member.read(1 << 20):
+            pass
+    return inner
 
 
-def _explode_archives(batches):
+def _filing_lines(inner: zipfile.ZipFile) -> Iterator[list[list[str | None]]]:
+    """Used fields of the CSV's lines, some lines at a time; empty and missing fields are null."""
+    csv.field_size_limit(sys.maxsize)
+    with inner.open(inner.namelist()[0]) as member:
+        rows = csv.reader(io.TextIOWrapper(member, encoding="ISO-8859-1", newline=""))
+        header = next(rows, [])
+        places = [header.index(name) if name in header else sys.maxsize for name in FILING_CSV_COLUMNS]
+        fields = ([(row[i] or None) if i < len(row) else None for i in places] for row in rows if row)
+        while lines := list(itertools.islice(fields, _LINES_AT_ONCE)):
+            yield lines
+
+
+def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(values: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, f.type) for column, f in zip(zip(*values), _ARCHIVE_SCHEMA)], schema=_ARCHIVE_SCHEMA)
+
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for archive, month, content in zip(batch["archive"].to_pylist(), batch["file_month"].to_pylist(), batch["content"]):
+            count, error = 0, None
             try:
-                frame = _inner_csv(content)
-                out = pd.DataFrame({dst: frame[src] if src in frame else None for src, dst in FILING_CSV_COLUMNS.items()})
-                out.insert(0, "path", path)
-                out["error"] = None
-            except Exception as exc:  # a bad archive is reported, not fatal
-                out = pd.DataFrame([{"path": path, **{c: None for c in FILING_CSV_COLUMNS.values()}, "error": f"{type(exc).__name__}: {exc}"}])
-            yield out.astype(object).where(out.notna(), None)
+                inner = _open_inner(content.as_py())
+            except Exception as exc:  # damage shows as many kinds of error; all are reported, none is fatal
+                error = f"{type(exc).__name__}: {exc}"
+            else:
+                for lines in _filing_lines(inner):
+                    count += len(lines)
+                    yield rows([(archive, month, *line, None, None) for line in lines])
+            yield rows([(archive, month, *[None] * len(FILING_CSV_COLUMNS), count, error)])
 
 
-def read_filing_archives(spark: SparkSession, pattern: str, month_pattern: str = r"(\d{4}-\d{2})") -> tuple[DataFrame, DataFrame]:
-    """Filing lines of the monthly archives matching ``pattern``, and a per-archive status.
+def archive_rows(archives: DataFrame) -> DataFrame:
+    """Filing lines of ``archive, file_month, content`` rows and a report row per archive; see :func:`split_archive_rows`."""
+    archives = archives.select(F.col("archive").cast("string"), "file_month", "content")
+    return archives.repartition("archive").mapInArrow(_read_archives, _ARCHIVE_ROWS)
 
-    ``file_month`` is taken from the archive's file name with ``month_pattern``.
-    Returns ``(lines, status)``: lines have the landed filing columns; status
-    has one row per archive with its line count and error (null when read).
-    """
-    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    rows = files.repartition(F.col("path")).mapInPandas(_explode_archives, _ARCHIVE_ROWS)
-    rows = rows.withColumn("file_month", F.regexp_extract(F.element_at(F.split("path", "/"), -1), month_pattern, 1))
-    lines = rows.where(F.col("error").isNull()).select(
-        "file_month", *FILING_CSV_COLUMNS.values(), F.lit(None).cast("timestamp_ntz").alias("received_at")
-    )
-    status = rows.groupBy("path", "file_month").agg(
-        F.count_if(F.col("error").isNull()).alias("lines"), F.max("error").alias("error")
-    )
-    return lines, status
+
+def split_archive_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(lines, status)``: lines have the landed filing columns; status has the line count and error of each archive."""
+    lines = rows.where("lines IS NULL").select("file_month", *FILING_CSV_COLUMNS.values(), F.lit(None).cast("timestamp_ntz").alias("received_at"))
+    return lines, rows.where("lines IS NOT NULL").select("archive", "file_month", "lines", "error")
+
+
+def find_filing_archives(spark: SparkSession, folder: str, months: list[str]) -> DataFrame:
+    """``archive, file_month, content`` of the archives in ``folder`` named after one of ``months``; others aren't opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*{" + ",".join(months) + "}*").load(folder)
+    name = F.element_at(F.split("path", "/"), -1)
+    return files.select(F.col("path").alias("archive"), F.regexp_extract(name, "|".join(months), 0).alias("file_month"), "content")
 
 
 def _register_lines(batches):

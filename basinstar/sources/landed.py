@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 FILINGS = "volumetric_filings"
+FILING_ARCHIVES = "filing_archives"
 REGISTER_LINES = "register_lines"
 OPERATOR_CODES = "operator_codes"
 FIELD_CODES = "field_codes"

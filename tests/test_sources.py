@@ -26,18 +26,22 @@ def test_filing_archives_round_trip_and_bad_month(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     csv = (
         "OperatorBAID,OperatorName,FromToIDIdentifier,ProductionMonth,ProductID,ActivityID,Volume\n"
-        "A001,Société A,100010100101W400,2025-01,OIL,PROD,12.5\n"
+        'A001,"Société ""A"", Ltd.",100010100101W400,2025-01,OIL,PROD,12.5\n'
         "A001,Société A,0012345,2025-01,GAS,FUEL,\n"
     ).encode("ISO-8859-1")
     with open(os.path.join(folder, "vol_2025-01.zip"), "wb") as f:
         f.write(_zip_bytes("inner.zip", _zip_bytes("vol.csv", csv)))
-    with open(os.path.join(folder, "vol_2025-02.zip"), "wb") as f:
-        f.write(b"not a zip")
-    lines, status = archives.read_filing_archives(spark, os.path.join(folder, "*.zip"))
+    whole = _zip_bytes("inner.zip", _zip_bytes("vol.csv", csv))
+    broken = {"2025-02": b"not a zip", "2025-03": whole[: len(whole) // 2], "2025-04": _zip_bytes("vol.csv", csv), "2019-01": whole}
+    for month, content in broken.items():
+        with open(os.path.join(folder, f"vol_{month}.zip"), "wb") as f:
+            f.write(content)
+    found = archives.find_filing_archives(spark, folder, ["2025-01", "2025-02", "2025-03", "2025-04"])
+    lines, status = archives.split_archive_rows(archives.archive_rows(found))
     got = sorted((r["file_month"], r["from_to_id_identifier"], r["volume"]) for r in lines.collect())
     assert got == [("2025-01", "0012345", None), ("2025-01", "100010100101W400", "12.5")]
     st = {r["file_month"]: (r["lines"], r["error"] is None) for r in status.collect()}
-    assert st == {"2025-01": (2, True), "2025-02": (0, False)}
+    assert st == {"2025-01": (2, True), "2025-02": (0, False), "2025-03": (0, False), "2025-04": (0, False)}
 
 
 def test_register_archive_keeps_order_and_bytes(spark):

@@ -12,9 +12,11 @@ powers of two, so nothing needs padding.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,13 @@ import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from basinstar.llm.words import WordMemory
+from basinstar.llm.words import LONGEST_KEPT
 
 WINDOW = 4096
 END_ID = 2
 BLOCK_TOKENS = 4_000_000
+# Words whose ids a Python worker remembers, some 200 bytes each.
+REMEMBERED_WORDS = 1_000_000
 # BM25 saturation and length normalisation; terms of a document that search for its neighbours; neighbours asked for at once.
 K1, B = 1.2, 0.75
 QUERY_TERMS, NEIGHBOURS = 25, 16
@@ -50,26 +54,32 @@ class Tokens:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
-        self.memory = WordMemory(lambda word: self._encode([word])[0])
+        self.memory: dict[str, bytes] = {}
 
     def _encode(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text and ``END_ID``."""
+        """Ids of each text and ``END_ID``. Only words that aren't remembered are tokenized, all at once."""
         split = [_plain(text or "").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.memory))
-        if len(self.memory) + len(new) > self.memory.most:
+        words = list(chain.from_iterable(split))
+        found = list(map(self.memory.get, words))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        new = list({words[i] for i in gaps})
+        fresh = dict(zip(new, self._encode(new)))
+        for i in gaps:
+            found[i] = fresh[words[i]]
+        if len(self.memory) + len(new) > REMEMBERED_WORDS:
             self.memory.clear()
-            new = list(set().union(*split))
-        self.memory.update(zip(new, self._encode(new)))
-        end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(self.memory.__getitem__, words), end]), "<u4") for words in split]
+        self.memory.update((word, ids) for word, ids in fresh.items() if len(word) <= LONGEST_KEPT)
+        end, parts = np.array([END_ID], "<u4").tobytes(), iter(found)
+        return [np.frombuffer(b"".join([*islice(parts, len(words)), end]), "<u4") for words in split]
 
 
 @lru_cache(maxsize=1)
 def tokens(tokenizer_file: str) -> Tokens:
-    """One tokenizer per Python worker, kept between its tasks."""
+    """One tokenizer per Python worker, kept between its tasks. Spark fills the cores, so it starts no threads."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Tokens(tokenizer_file)
 
 

@@ -1,13 +1,18 @@
 """Packing documents into training sequences together with related ones.
 
-Each task packs its own input partition, so no text is shuffled. It tokenizes the
-documents, collects a bounded block of them and builds a BM25 inverted index over
-the block. A window starts with one document; the index returns its closest
-unused neighbours, which fill the window in order of their score. The one that no
-longer fits is cut, and its rest starts the next window. Full windows of long
-documents are sequences of their own. An unfinished window goes on with the next
-block. At the end of the partition it is cut into sequences whose lengths are
-powers of two, so nothing needs padding.
+1. The documents are tokenized once and stored. How many of them have a term, and their
+   mean length, are counted over all of them.
+2. They are put in the order of their heaviest terms, the commonest of these first, and
+   cut into shards. Documents on the same subject lie side by side wherever they came from. A
+   subject too large for one shard is cut by its next terms, and copies by their ids.
+3. Each task builds a BM25 inverted index over its shard. A window starts with one
+   document; the index returns its closest unused neighbours, which fill the window in order
+   of their score. The one that no longer fits is cut, and its rest starts the next window.
+   Full windows of long documents are sequences of their own. At the end of the shard an
+   unfinished window is cut into sequences whose lengths are powers of two, so nothing needs padding.
+
+A corpus of one shard is searched whole. In a larger one, a neighbour that shares few of the
+heaviest terms can lie in another shard and is then not found.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -22,13 +28,18 @@ import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from basinstar.llm.words import LONGEST_KEPT
+from basinstar.sources.sinks import ensure_checkpoint_dir
 
 WINDOW = 4096
 END_ID = 2
-BLOCK_TOKENS = 4_000_000
+# Mean size of a shard. One index holds at most twice as much.
+SHARD_TOKENS = 4_000_000
+# Heaviest terms that decide where a document goes.
+SUBJECT_TERMS = 16
 # Words whose ids a Python worker remembers, some 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
 # BM25 saturation and length normalisation; terms of a document that search for its neighbours; neighbours asked for at once.
@@ -49,6 +60,12 @@ def _plain(text: str) -> str:
     return text if _NOT_LATIN.search(text) else text.lower()
 
 
+def id_type(tokenizer_file: str) -> str:
+    """The smallest type that holds all token ids, for storing them."""
+    ids = tokenizers.Tokenizer.from_file(tokenizer_file).get_vocab().values()
+    return "<u2" if max(ids, default=0) < 1 << 16 else "<u4"
+
+
 class Tokens:
     """Token ids of texts by a tokenizer that drops spaces and never joins words across them."""
 
@@ -83,22 +100,38 @@ def tokens(tokenizer_file: str) -> Tokens:
     return Tokens(tokenizer_file)
 
 
+def term_counts(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position of the document, term and number of times, for each distinct term of each document in this order."""
+    owners = np.repeat(np.arange(len(documents)), [len(ids) for ids in documents])
+    keys, counts = np.unique(owners << 32 | np.concatenate(documents), return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, counts
+
+
+@dataclass(frozen=True)
+class TermWeights:
+    """BM25 weights by the rarity of each term and the mean length of all documents."""
+
+    rarity: np.ndarray
+    mean_length: float
+
+    def of(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Position of the document, term and weight, in the order of :func:`term_counts`."""
+        owners, terms, counts = term_counts(documents)
+        lengths = np.array([len(ids) for ids in documents]) / self.mean_length
+        return owners, terms, self.rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owners]))
+
+
 class Neighbours:
-    """BM25 inverted index over the token ids of a block of documents."""
+    """BM25 inverted index over the token ids of a shard's documents."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], term_weights: TermWeights):
         n = len(documents)
-        lengths = np.array([len(ids) for ids in documents])
-        keys, counts = np.unique(np.repeat(np.arange(n), lengths) << 32 | np.concatenate(documents), return_counts=True)
-        owners, terms = keys >> 32, keys & 0xFFFFFFFF
-        frequency = np.bincount(terms)
-        rarity = np.log1p((n - frequency + 0.5) / (frequency + 0.5))
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owners] / lengths.mean()))
+        owners, terms, weights = term_weights.of(documents)
         self.n, self.terms, self.weights = n, terms, weights
         self.own = np.searchsorted(owners, np.arange(n + 1))
         by_term = np.argsort(terms, kind="stable")
         self.owners, self.posted = owners[by_term], weights[by_term]
-        self.lists = np.concatenate([[0], np.cumsum(frequency)])
+        self.lists = np.concatenate([[0], np.cumsum(np.bincount(terms))])
 
     def closest(self, document: int, unused: np.ndarray) -> list[int]:
         """Unused documents by falling score for the document's heaviest terms, then by position."""
@@ -117,14 +150,15 @@ class Neighbours:
 class Packer:
     """Fills windows with pieces ``(doc_id, start, ids, doc_tokens)`` and numbers the sequences."""
 
-    def __init__(self, first_sequence: int):
+    def __init__(self, first_sequence: int, term_weights: TermWeights):
+        self.term_weights = term_weights
         self.sequence, self.window, self.filled = first_sequence, [], 0
         self.rows: list[tuple] = []
 
     def emit(self, pieces: list[tuple]) -> None:
         offset = 0
         for doc_id, start, ids, doc_tokens in pieces:
-            self.rows.append((doc_id, start, len(ids), ids.tobytes(), doc_tokens, self.sequence, offset))
+            self.rows.append((doc_id, start, len(ids), ids.astype("<u4").tobytes(), doc_tokens, self.sequence, offset))
             offset += len(ids)
         self.sequence += 1
 
@@ -143,7 +177,7 @@ class Packer:
         return True
 
     def pack(self, doc_ids: list[int], documents: list[np.ndarray]) -> None:
-        """Pack a block; the last window may stay open."""
+        """Pack documents; the last window may stay open."""
         pool = []
         for doc_id, ids in zip(doc_ids, documents):
             whole = len(ids) // WINDOW * WINDOW
@@ -153,7 +187,7 @@ class Packer:
                 pool.append((doc_id, whole, ids[whole:], len(ids)))
         if not pool:
             return
-        index, unused = Neighbours([ids for _, _, ids, _ in pool]), np.ones(len(pool), bool)
+        index, unused = Neighbours([ids for _, _, ids, _ in pool], self.term_weights), np.ones(len(pool), bool)
         last, waiting, next_unused = None, [], 0
         for _ in range(len(pool)):
             if not waiting and last is not None:
@@ -189,23 +223,96 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(column, f.type) for column, f in zip(zip(*rows), _COLUMNS)], schema=_COLUMNS)
 
 
+def tokenize(docs: DataFrame, tokenizer_file: str, stored_as: str) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of each text as numbers of the type ``stored_as``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                ids = [x.astype(stored_as).tobytes() for x in tokens(tokenizer_file).encode(part["text"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+
+
+def weigh_terms(tokenized: DataFrame, stored_as: str) -> tuple[TermWeights, int]:
+    """Term weights over all documents, and the number of their tokens. The driver gets one row per term."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = np.zeros(0, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                _, terms, _ = term_counts([np.frombuffer(ids, stored_as) for ids in batch["ids"][start : start + 256].to_pylist()])
+                more = np.bincount(terms, minlength=len(frequency))
+                more[: len(frequency)] += frequency
+                frequency = more
+        found = np.flatnonzero(frequency)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(frequency[found])], names=["term", "documents"])
+
+    size = np.dtype(stored_as).itemsize
+    n, held = tokenized.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("ids")), F.lit(0))).first()
+    counted = tokenized.select("ids").mapInArrow(run, "term long, documents long").groupBy("term").agg(F.sum("documents")).collect()
+    frequency = np.zeros(max((term for term, _ in counted), default=0) + 1)
+    for term, documents in counted:
+        frequency[term] = documents
+    return TermWeights(np.log1p((n - frequency + 0.5) / (frequency + 0.5)), held / size / max(n, 1)), held // size
+
+
+def subject(ids: Column, stored_as: str, term_weights: TermWeights, ranks: np.ndarray) -> Column:
+    """Ranks of a document's ``SUBJECT_TERMS`` heaviest terms, in rising order."""
+
+    @F.arrow_udf("array<int>")
+    def computed(column: pa.Array) -> pa.Array:
+        subjects = []
+        for start in range(0, len(column), 256):
+            documents = [np.frombuffer(x, stored_as) for x in column[start : start + 256].to_pylist()]
+            owners, terms, weights = term_weights.of(documents)
+            terms = terms[np.lexsort((terms, -weights, owners))]
+            first = np.searchsorted(owners, np.arange(len(documents)))
+            heaviest = np.arange(len(terms)) - first[owners] < SUBJECT_TERMS
+            owners, found = owners[heaviest], ranks[terms[heaviest]]
+            found = found[np.lexsort((found, owners))]
+            subjects += np.split(found, np.searchsorted(owners, np.arange(1, len(documents))))
+        return pa.array(subjects, pa.list_(pa.int32()))
+
+    return computed(ids)
+
+
+def shard_by_subject(tokenized: DataFrame, stored_as: str, term_weights: TermWeights, shards: int) -> DataFrame:
+    """The documents with related ones in the same partition, as far as ``shards`` partitions of like size allow."""
+    by_number = np.arange(len(term_weights.rarity), dtype=np.int32)
+    heaviest = tokenized.select(F.explode(subject(F.col("ids"), stored_as, term_weights, by_number)).alias("term"))
+    common = np.zeros(len(by_number), np.int64)
+    for term, documents in heaviest.groupBy("term").count().collect():
+        common[term] = documents
+    ranks = np.empty_like(by_number)
+    ranks[np.argsort(-common, kind="stable")] = by_number
+    order = ["subject", "doc_id"]
+    placed = tokenized.withColumn("subject", subject(F.col("ids"), stored_as, term_weights, ranks))
+    return placed.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "ids")
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Pieces of all documents, each with its place in a sequence of at most ``WINDOW`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``; a null text counts as empty and gives the end id alone. ``ids`` are
     little-endian unsigned 32-bit integers. ``start`` and ``doc_tokens`` count in the whole document.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
+    stored_as = id_type(tokenizer_file)
+    tokenized = tokenize(docs, tokenizer_file, stored_as).checkpoint()
+    term_weights, total = weigh_terms(tokenized, stored_as)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(TaskContext.get().partitionId() << 40)
+        packer = Packer(TaskContext.get().partitionId() << 40, term_weights)
         doc_ids, documents, held = [], [], 0
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                doc_ids += part["doc_id"].to_pylist()
-                documents += tokens(tokenizer_file).encode(part["text"].to_pylist())
-                held += sum(map(len, documents[-len(part) :]))
-                if held >= BLOCK_TOKENS:
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+                doc_ids.append(doc_id)
+                documents.append(np.frombuffer(ids, stored_as))
+                held += len(documents[-1])
+                if held >= 2 * SHARD_TOKENS:
                     packer.pack(doc_ids, documents)
                     doc_ids, documents, held = [], [], 0
                     if packer.rows:
@@ -215,4 +322,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         if packer.rows:
             yield packer.take_rows()
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECES)
+    shards = max(1, round(total / SHARD_TOKENS))
+    return shard_by_subject(tokenized, stored_as, term_weights, shards).mapInArrow(run, PIECES)

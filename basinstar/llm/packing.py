@@ -42,9 +42,11 @@ SHARD_TOKENS = 4_000_000
 SUBJECT_TERMS = 16
 # Words whose ids a Python worker remembers, some 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
-# BM25 saturation and length normalisation; terms of a document that search for its neighbours; neighbours asked for at once.
+# BM25 saturation and length normalisation; neighbours asked for at once.
 K1, B = 1.2, 0.75
-QUERY_TERMS, NEIGHBOURS = 25, 16
+NEIGHBOURS = 16
+# Terms in more than this share of a shard's documents have a column of weights instead of a list.
+COMMON = 1 / 4
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _FINAL_MARK = re.compile(r"(?<=[a-z])([.,]) ")
 _NOT_LATIN = re.compile(r"[^\x00-\xff]")
@@ -127,20 +129,29 @@ class Neighbours:
     def __init__(self, documents: list[np.ndarray], term_weights: TermWeights):
         n = len(documents)
         owners, terms, weights = term_weights.of(documents)
-        self.n, self.terms, self.weights = n, terms, weights
+        self.n, self.terms = n, terms
         self.own = np.searchsorted(owners, np.arange(n + 1))
+        frequency = np.bincount(terms)
+        common = np.flatnonzero(frequency > n * COMMON)
+        self.column = np.full(len(frequency), -1)
+        self.column[common] = np.arange(len(common))
+        self.table = np.zeros((n, len(common)), np.float32)
+        columns = self.column[terms]
+        self.table[owners[columns >= 0], columns[columns >= 0]] = weights[columns >= 0]
         by_term = np.argsort(terms, kind="stable")
         self.owners, self.posted = owners[by_term], weights[by_term]
-        self.lists = np.concatenate([[0], np.cumsum(np.bincount(terms))])
+        self.lists = np.concatenate([[0], np.cumsum(frequency)])
 
     def closest(self, document: int, unused: np.ndarray) -> list[int]:
-        """Unused documents by falling score for the document's heaviest terms, then by position."""
-        own = slice(self.own[document], self.own[document + 1])
-        terms, weights = self.terms[own], self.weights[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weights, QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.lists[t], self.lists[t + 1]) for t in terms.tolist()]
-        scores = np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.posted[s] for s in spans]), self.n)
+        """Unused documents by falling score for all terms of the document, then by position."""
+        terms = self.terms[self.own[document] : self.own[document + 1]]
+        columns = self.column[terms]
+        asked = np.zeros(self.table.shape[1], np.float32)
+        asked[columns[columns >= 0]] = 1
+        scores = (self.table @ asked).astype(float)
+        spans = [slice(self.lists[t], self.lists[t + 1]) for t in terms[columns < 0].tolist()]
+        if spans:
+            scores += np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.posted[s] for s in spans]), self.n)
         found = np.flatnonzero((scores > 0) & unused)
         if len(found) > NEIGHBOURS:
             found = found[np.argpartition(-scores[found], NEIGHBOURS)[:NEIGHBOURS]]

@@ -8,8 +8,9 @@
 3. Each task builds a BM25 inverted index over its shard. A window starts with one
    document; the index returns its closest unused neighbours, which fill the window in order
    of their score. The one that no longer fits is cut, and its rest starts the next window.
-   Full windows of long documents are sequences of their own. At the end of the shard an
-   unfinished window is cut into sequences whose lengths are powers of two, so nothing needs padding.
+   Full windows of long documents are sequences of their own; the rest of such a document finds
+   neighbours, and is found, by the whole text. At the end of the shard an unfinished window is cut
+   into sequences whose lengths are powers of two, so nothing needs padding.
 
 A corpus of one shard is searched whole. In a larger one, a neighbour that shares few of the
 heaviest terms can lie in another shard and is then not found.
@@ -189,16 +190,17 @@ class Packer:
 
     def pack(self, doc_ids: list[int], documents: list[np.ndarray]) -> None:
         """Pack documents; the last window may stay open."""
-        pool = []
+        pool, texts = [], []
         for doc_id, ids in zip(doc_ids, documents):
             whole = len(ids) // WINDOW * WINDOW
             for start in range(0, whole, WINDOW):
                 self.emit([(doc_id, start, ids[start : start + WINDOW], len(ids))])
             if whole < len(ids):
                 pool.append((doc_id, whole, ids[whole:], len(ids)))
+                texts.append(ids)
         if not pool:
             return
-        index, unused = Neighbours([ids for _, _, ids, _ in pool], self.term_weights), np.ones(len(pool), bool)
+        index, unused = Neighbours(texts, self.term_weights), np.ones(len(pool), bool)
         last, waiting, next_unused = None, [], 0
         for _ in range(len(pool)):
             if not waiting and last is not None:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinstar.llm import near_duplicates, packing, piece_encoding, secret_scan, sharding, text_quality, token_counts, toxicity, vector_search
+from basinstar.llm import decontamination, fill_in_middle, hard_negatives, near_duplicates, packing, piece_encoding, secret_scan, sharding, text_quality, token_counts, toxicity, vector_search
 
 SHARDS = 24
 
@@ -92,3 +92,28 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), word_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh gets a wrong label, as labels from the wild would have."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    vectors = _table(spark, folder, "embeddings").select("vec_id", label, vector_search.whole_vector(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests to check stored texts against."""
+    arranged = fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("arranged")
+    return _table(spark, folder, "documents").select("doc_id", arranged).select(
+        "doc_id", *(f"arranged.{name}" for name in ("n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"))
+    )
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and the items these come from."""
+    found = decontamination.find_passages(F.col("text"), _table(spark, folder, "benchmark"))
+    n_hit = decontamination.hit_words(F.col("found"))
+    return _table(spark, folder, "documents").select("doc_id", found.alias("found")).select(
+        "doc_id", "found.n_words", n_hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )

@@ -37,12 +37,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    model = _piece_model()
-    encoded = _table(spark, folder, "documents").select("doc_id", piece_encoding.encode_pieces(F.col("text"), model).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", piece_encoding.decode_pieces(F.col("ids"), model).alias("decoded"))
-    return decoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    encoded = piece_encoding.encode_pieces(F.col("text"), _piece_model())
+    return _table(spark, folder, "documents").select("doc_id", encoded.alias("encoded")).select(
+        "doc_id", (F.octet_length("encoded.ids") / 4).cast("long").alias("n_tokens"), F.sha2("encoded.ids", 256).alias("ids_sha256"),
+        F.sha2("encoded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -7,7 +7,9 @@ merges the whole word. It takes the longest piece that matches at a position
 and checks it against the piece before by re-merging just those two; if they
 don't fit it tries the next shorter one, and if none fits it steps back. A
 bitfield marks positions from which no cut worked, so each is tried once. The
-pair checks are remembered, and so are whole words.
+pair checks are remembered, and so are whole words. Where no piece joins letters
+with other characters, words are cut between these first: merging never joins
+what no piece holds, and a word then counts once, whatever mark follows it.
 
 The model must treat text as it is (identity normalisation), mark spaces,
 prefix the text with a space and fall back to bytes; other models are refused.
@@ -31,6 +33,11 @@ from basinstar.llm.words import WordMemory
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 _SPACED = re.compile(" +[^ ]*")
+# Letters or other characters (raised digits are no letters), with the spaces before them.
+_LETTERS_APART = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[^\w ]|[\d_¹²³])+)| +")
+# Words a Python worker remembers, some 250 bytes each.
+REMEMBERED_WORDS = 800_000
+ENCODED = "ids binary, decoded string"
 # A sample that any normalisation would change: a ligature, a combining accent, doubled and outer spaces.
 _PROBE = " ﬁ  é\t"
 
@@ -65,13 +72,15 @@ class PieceCodec:
                     self.spaced.add(i)
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError(f"{model_file}: pieces that run over a space can't be encoded word by word")
+        apart = all(_LETTERS_APART.fullmatch(piece.replace(SPACE, " ")) for piece in self.ids)
+        self.split = (_LETTERS_APART if apart else _SPACED).findall
         self.automaton = ahocorasick.Automaton()
         for piece in {*self.ids, *"".join(self.ids)}:
             if len(piece) == 1 or self.merge(piece) == [piece]:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words = WordMemory(self.encode_word)
+        self.words = WordMemory(self.encode_word, REMEMBERED_WORDS)
 
     def merge(self, text: str) -> list[str]:
         """Plain merging of a short string: join the best-scored adjacent pair, the leftmost if equal."""
@@ -124,7 +133,7 @@ class PieceCodec:
 
     def encode_word(self, word: str) -> bytes:
         ids = array("I")
-        for piece in self.cut(SPACE + word.replace(" ", SPACE)):
+        for piece in self.cut(word.replace(" ", SPACE)):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
@@ -133,13 +142,7 @@ class PieceCodec:
 
     def encode(self, text: str | None) -> bytes:
         """Ids with begin and end id, as little-endian unsigned 32-bit integers."""
-        text = (text or "").replace(SPACE, " ")
-        if not text:
-            words = []
-        elif "  " in text or text[0] == " ":
-            words = [spaced[1:] for spaced in _SPACED.findall(" " + text)]
-        else:
-            words = text.split(" ")
+        words = self.split(" " + text.replace(SPACE, " ")) if text else []
         return b"".join([array("I", [self.begin]).tobytes(), *map(self.words.__getitem__, words), array("I", [self.end]).tobytes()])
 
     def decode(self, ids: bytes | None) -> str:
@@ -159,23 +162,17 @@ def codec(model_file: str) -> PieceCodec:
 
 
 def encode_pieces(text: Column, model_file: str) -> Column:
-    """Each whole text's ids with begin and end id: binary, four little-endian bytes per id.
+    """Each whole text's token ids and the text decoded from them, as a struct of :data:`ENCODED`.
 
-    A null or empty text gives just the begin and end id.
+    ``ids`` holds begin and end id and takes four little-endian bytes per id. A null
+    or empty text has just these two ids, and decodes to an empty text. Both come
+    from one function, as Spark may run a function again for each use of its result.
     """
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(ENCODED)
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array(map(codec(model_file).encode, texts.to_pylist()), pa.binary())
+        own = codec(model_file)
+        ids = [own.encode(text) for text in texts.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())], names=["ids", "decoded"])
 
     return encoded(text)
-
-
-def decode_pieces(ids: Column, model_file: str) -> Column:
-    """The text of each binary id sequence made by :func:`encode_pieces`; null gives an empty text."""
-
-    @F.arrow_udf("string")
-    def decoded(sequences: pa.Array) -> pa.Array:
-        return pa.array(map(codec(model_file).decode, sequences.to_pylist()), pa.string())
-
-    return decoded(ids)

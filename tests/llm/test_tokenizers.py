@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 
 import pytest
@@ -12,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from basinstar.llm.piece_encoding import PieceCodec, decode_pieces, encode_pieces
+from basinstar.llm import piece_encoding
+from basinstar.llm.piece_encoding import PieceCodec, encode_pieces
 from basinstar.llm.token_counts import UnigramCounter, count_tokens, read_unigram_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -89,7 +91,18 @@ def test_decoding_of_random_ids(codecs, ids):
 
 def test_encoding_of_documents(spark, codecs, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").select("text").limit(60)
-    ids = docs.select("text", encode_pieces(F.col("text"), MODEL).alias("ids"))
-    for row in ids.select("text", "ids", decode_pieces(F.col("ids"), MODEL).alias("back")).collect():
-        assert array("I", row.ids).tolist() == codecs[1].encode(row.text, add_bos=True, add_eos=True)
-        assert row.back == row.text
+    odd = spark.createDataFrame([(None,), ("",)], "text string")
+    for row in docs.union(odd).select("text", encode_pieces(F.col("text"), MODEL).alias("encoded")).collect():
+        assert array("I", row.encoded.ids).tolist() == codecs[1].encode(row.text or "", add_bos=True, add_eos=True)
+        assert row.encoded.decoded == (row.text or "")
+    assert docs.limit(0).select(encode_pieces(F.col("text"), MODEL)).count() == 0
+
+
+def test_pieces_that_join_letters_and_marks(monkeypatch, codecs):
+    """Such a vocabulary is cut at spaces only."""
+    assert codecs[0].split("a.b c") == ["a", ".", "b", " c"]
+    monkeypatch.setattr(piece_encoding, "_LETTERS_APART", re.compile("[a-z ]+"))
+    own = PieceCodec(MODEL)
+    assert own.split(" a.b c") == [" a.b", " c"]
+    for text in ODD_TEXTS:
+        check_text((own, codecs[1]), text)

@@ -68,7 +68,9 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether it is worth keeping."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     judged = text_quality.judge(docs, text_quality.train(docs, _table(spark, folder, "labels")))
-    return judged.select("doc_id", "quality.*", "base_failed", "kept")
+    return judged.select("doc_id", "quality.*", "base_failed", "kept").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"
+    )
 
 
 def find_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

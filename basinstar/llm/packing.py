@@ -43,14 +43,14 @@ SHARD_TOKENS = 4_000_000
 SUBJECT_TERMS = 16
 # Words whose ids a Python worker remembers, some 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
-# BM25 saturation and length normalisation; neighbours asked for at once.
+# BM25 saturation and length normalisation; least number of neighbours asked for at once.
 K1, B = 1.2, 0.75
 NEIGHBOURS = 16
 # Terms in more than this share of a shard's documents have a column of weights instead of a list.
 COMMON = 1 / 4
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _FINAL_MARK = re.compile(r"(?<=[a-z])([.,]) ")
-_NOT_LATIN = re.compile(r"[^\x00-\xff]")
+_NOT_LATIN = re.compile(r"[^\x00-\xff]|<\|")  # or a control token, which counts only as it is written
 _COLUMNS = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")])
 
 
@@ -143,8 +143,8 @@ class Neighbours:
         self.owners, self.posted = owners[by_term], weights[by_term]
         self.lists = np.concatenate([[0], np.cumsum(frequency)])
 
-    def closest(self, document: int, unused: np.ndarray) -> list[int]:
-        """Unused documents by falling score for all terms of the document, then by position."""
+    def closest(self, document: int, unused: np.ndarray, most: int = NEIGHBOURS) -> list[int]:
+        """Up to ``most`` unused documents by falling score for all terms of the document, then by position."""
         terms = self.terms[self.own[document] : self.own[document + 1]]
         columns = self.column[terms]
         asked = np.zeros(self.table.shape[1], np.float32)
@@ -154,8 +154,8 @@ class Neighbours:
         if spans:
             scores += np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.posted[s] for s in spans]), self.n)
         found = np.flatnonzero((scores > 0) & unused)
-        if len(found) > NEIGHBOURS:
-            found = found[np.argpartition(-scores[found], NEIGHBOURS)[:NEIGHBOURS]]
+        if len(found) > most:
+            found = found[np.argpartition(-scores[found], most)[:most]]
         return found[np.lexsort((found, -scores[found]))].tolist()
 
 
@@ -202,9 +202,10 @@ class Packer:
             return
         index, unused = Neighbours(texts, self.term_weights), np.ones(len(pool), bool)
         last, waiting, next_unused = None, [], 0
+        most = max(NEIGHBOURS, WINDOW * len(pool) // sum(len(ids) for _, _, ids, _ in pool))  # short documents: enough for a window
         for _ in range(len(pool)):
             if not waiting and last is not None:
-                waiting = index.closest(last, unused)[::-1]
+                waiting = index.closest(last, unused, most)[::-1]
             if waiting:
                 last = waiting.pop()
             else:

@@ -124,7 +124,7 @@ def span_list(spans: Column) -> Column:
 
 def mask_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """``docs`` with every span of a secret in ``text`` replaced by ``MASK``; overlapping spans get one."""
-    found = find_secrets(docs, ratios).withColumn("base_spans", F.array_sort(F.concat("base_spans", "random_spans")))
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"), ratios).withColumn("base_spans", F.array_sort(F.concat("base_spans", "random_spans")))
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -135,4 +135,4 @@ def mask_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
     finish = lambda done: F.concat(F.array_join(done.parts, ""), F.substr(text, done.at + 1, F.length(text)))
     masked = F.when(F.size("base_spans") == 0, text).otherwise(F.aggregate("base_spans", start, add, finish))
-    return found.withColumn("text", masked).select(*docs.columns)
+    return found.select(*(masked.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))

@@ -179,7 +179,7 @@ def fit(samples: list[tuple[np.ndarray, int]], epochs: int = 5, rate: float = 0.
                     for bucket in (whole, stem):
                         np.add.at(squares["e"], bucket, (to_word**2).mean(axis=1))
                         np.subtract.at(model.embeddings, bucket, rate * to_word / np.sqrt(squares["e"][bucket])[:, None])
-    calibrate(model, [samples[i] for i in held])
+    calibrate(model, [samples[i] for i in held] or samples)
     return model
 
 

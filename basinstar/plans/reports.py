@@ -7,6 +7,7 @@ id, and are null when the id is unknown to it.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from basinstar import config as C
 from basinstar.operators import forecast as FC
 from basinstar.operators import measures as M
+from basinstar.operators import report_pages as RP
 from basinstar.operators import reports as R
+from basinstar.plans.star import stored_workload
 from basinstar.plans.workload import Workload
+from basinstar.sources.sinks import new_run_folder, read_current, write_table
 
 # The selection behind the sliced headline cards: values within a column are alternatives.
 DEFAULT_SELECTION = {"region": ("Nord", "Central"), "status": ("ACTIVE",), "product": ("GAS",), "year": (2025,)}
@@ -24,6 +28,10 @@ DEFAULT_SELECTION = {"region": ("Nord", "Central"), "status": ("ACTIVE",), "prod
 DEFAULT_LINKED_SELECTION = {"year": (2025,), "month": (202503,), "region": ("Nord", "Central"), "status": ("ACTIVE",), "product": ("GAS",)}
 
 
+# The half-year of oil and gas from active wells that is exported.
+DEFAULT_EXPORT_SELECTION = {"month": tuple(range(202601, 202607)), "product": ("OIL", "GAS"), "status": ("ACTIVE",)}
+
+
 def _star(spark: SparkSession, root: str, as_of: date, *attributes: str) -> tuple[Workload, DataFrame]:
     w = Workload(spark, root, as_of)
     return w, M.star_rows(w.fact_production, w.dim_well, attributes or ("region",))
@@ -155,6 +163,22 @@ def sliced_cards(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF,
     return R.sliced_cards(w.fact_production, w.dim_well, selection or DEFAULT_SELECTION)
 
 
+def export_report_pages(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF, selection: dict | None = None) -> DataFrame:
+    """Every card, chart and table of the report for each role under one selection.
+
+    The extract is stored with a folder per role, so that a role's part can be handed out alone.
+    """
+    selection = selection or DEFAULT_EXPORT_SELECTION
+    R.check_selection(selection)
+    out = new_run_folder(spark, "export_report_pages")
+    w = stored_workload(spark, root, out, as_of)
+    view = RP.report_view(w.fact_production, w.dim_well, w.dim_date, w.fact_emissions_scope, selection)
+    write_table(view.history, f"{out}/history", partition_by=["role"])
+    view = replace(view, history=read_current(spark, f"{out}/history"))
+    write_table(RP.report_cells(view), f"{out}/report_pages", partition_by=["role"])
+    return read_current(spark, f"{out}/report_pages").select(*RP.CELLS)
+
+
 def forecast_production_trend(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     w, rows = _star(spark, root, as_of)
     return FC.linear_trend_forecast(rows, w.dim_date, ["region"])

@@ -114,13 +114,18 @@ class _TablesOf(dict):
         return getattr(self.w, {**STAGED_ATTRIBUTES, **dict(MART_ATTRIBUTES)}[name])
 
 
-def _stored_base(spark: SparkSession, root: str, out: str, as_of: date) -> dict[str, DataFrame]:
-    """The five base tables, written under ``out`` in dependency order, so that each is computed once."""
+def stored_workload(spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF) -> Workload:
+    """A workload whose five base tables are written under ``out`` in dependency order, so that each is computed once."""
     stored: dict[str, DataFrame] = {}
     for name, attr in STAGED_ATTRIBUTES.items():
         sinks.write_table(getattr(Workload(spark, root, as_of, stored=stored), attr), f"{out}/{name}")
         stored[attr] = sinks.read_current(spark, f"{out}/{name}")
-    return {name: stored[attr] for name, attr in STAGED_ATTRIBUTES.items()}
+    return Workload(spark, root, as_of, stored=stored)
+
+
+def _stored_base(spark: SparkSession, root: str, out: str, as_of: date) -> dict[str, DataFrame]:
+    w = stored_workload(spark, root, out, as_of)
+    return {name: getattr(w, attr) for name, attr in STAGED_ATTRIBUTES.items()}
 
 
 def build_star_schema(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:

@@ -93,7 +93,7 @@ def dim_region(wells: DataFrame, kpis: DataFrame) -> DataFrame:
 
 
 def fact_production(
-    clean: DataFrame, prices: DataFrame, costs: DataFrame, emissions: DataFrame, positive_only: bool = False
+    clean: DataFrame, prices: DataFrame, costs: DataFrame, emissions: DataFrame, positive_only: bool = False, opening: DataFrame | None = None
 ) -> DataFrame:
     """Every marketed filing line with revenue, allocated OPEX, CO2 and CO2e and a running total.
 
@@ -108,7 +108,8 @@ def fact_production(
     lines then join the result once on (uwi, date_key, product_type).
 
     Zero-volume lines stay by default; ``positive_only=True`` drops them, so
-    the fact covers the same well-months as the cost table.
+    the fact covers the same well-months as the cost table. Where ``clean`` starts
+    at a later month, ``opening`` gives the boe of each well before it (``uwi, boe``).
     """
     lines = marketed(clean).select(
         "date_key", "uwi", "product_type", "activity_type", "volume_boe", "volume_brut"
@@ -122,6 +123,10 @@ def fact_production(
     running = Window.partitionBy("uwi").orderBy("date_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     # One row per well-month: the running window holds at most one row per month of a well.
     wm = wm.withColumn("production_cumulative_boe", F.sum("_wm_boe").over(running))
+    if opening is not None:
+        before = F.coalesce("_before", F.lit(0.0))
+        wm = wm.join(opening.select("uwi", F.col("boe").alias("_before")), "uwi", "left")
+        wm = wm.withColumn("production_cumulative_boe", F.col("production_cumulative_boe") + before).drop("_before")
     opex = costs.groupBy("uwi", "date_key", "product_type").agg(F.sum("opex_total").alias("_opex"))
     emis = emissions.groupBy("uwi", "date_key").agg(F.sum("co2_tonnes").alias("_co2"), F.sum("co2eq_total").alias("_co2e"))
     wm = wm.join(emis, ["uwi", "date_key"], "left").select(

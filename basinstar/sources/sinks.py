@@ -155,3 +155,9 @@ def publish_views(tables: dict[str, DataFrame]) -> None:
     """Expose DataFrames to SQL and BI users as temporary views."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``."""
+    fs, hpath = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())

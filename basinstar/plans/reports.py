@@ -17,6 +17,8 @@ from basinstar.operators import forecast as FC
 from basinstar.operators import measures as M
 from basinstar.operators import report_pages as RP
 from basinstar.operators import reports as R
+from basinstar.operators import well_bitmaps as WB
+from basinstar.operators.filings import marketed
 from basinstar.plans.star import stored_workload
 from basinstar.plans.workload import Workload
 from basinstar.sources.sinks import new_run_folder, read_current, write_table
@@ -86,6 +88,16 @@ def approx_producing_wells(spark: SparkSession, root: str, as_of: date = C.DEFAU
     return M.approx_producing_wells(_star(spark, root, as_of)[1])
 
 
+def producing_wells_by_span(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Distinct producing wells for every span of months, from a stored table of bitmaps by month and region."""
+    out = new_run_folder(spark, "producing_wells_by_span")
+    w = Workload(spark, root, as_of)
+    write_table(WB.well_months(marketed(w.clean_filings)), f"{out}/well_months")  # the production fact has the same lines
+    produced = read_current(spark, f"{out}/well_months")
+    write_table(WB.well_bitmaps(produced, w.dim_well, WB.number_wells(produced)), f"{out}/well_bitmaps")
+    return WB.wells_by_span(read_current(spark, f"{out}/well_bitmaps"), w.dim_date)
+
+
 def executive_cards(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     return R.executive_cards(Workload(spark, root, as_of).fact_production)
 

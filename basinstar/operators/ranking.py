@@ -79,8 +79,12 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> Da
     """Add the dense descending rank of ``value_col`` (1 for the largest); null values get null.
 
     Distinct values are ranked with :func:`ordered_positions`, then joined
-    back on the value, so equal values share a rank.
+    back on the value, so equal values share a rank. The rows are checkpointed
+    first: a sum of doubles computed a second time could differ in its last digit
+    and would then find no rank.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     distinct_values = df.select(value_col).where(F.col(value_col).isNotNull()).distinct()
     ranks = ordered_positions(distinct_values, [], value_col, descending=True).select(
         value_col, (F.col("_pos") + 1).alias(rank_col)

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from basinstar import config as C
 from basinstar.plans import costs, emissions, filings, prices, star, wells
-from basinstar.plans.workload import Workload
-from basinstar.sources import sinks
+from basinstar.sources import landed, sinks
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +27,7 @@ BASE_TABLES = ("filings", "wells", "prices", "costs", "emissions")
 
 def _open_run(spark: SparkSession, root: str, out: str, as_of: date) -> str:
     """Folder of the unfinished run over these inputs, or of a new one."""
-    inputs = "\n".join([str(as_of), *sorted(Workload(spark, root, as_of).filings.inputFiles())])
+    inputs = "\n".join([str(as_of), *(landed.content_stamp(spark, root, table) for table in landed.INPUTS)])
     runs, number = f"{out}/runs/{hashlib.md5(inputs.encode()).hexdigest()[:12]}", 1
     while sinks.exists(spark, f"{runs}/{number}/finished"):
         number += 1

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basinstar import config as C
 from basinstar.operators import forecast as FC
 from basinstar.operators import measures as M
+from basinstar.operators import reconciliation as RC
 from basinstar.operators import report_pages as RP
 from basinstar.operators import reports as R
 from basinstar.operators import well_bitmaps as WB
@@ -196,6 +197,15 @@ def forecast_production_trend(spark: SparkSession, root: str, as_of: date = C.DE
     return FC.linear_trend_forecast(rows, w.dim_date, ["region"])
 
 
+def reconcile_production_forecasts(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Six-month forecasts per well, operator and region that add up."""
+    w = Workload(spark, root, as_of)
+    nodes = RC.own_forecasts(marketed(w.clean_filings), w.dim_well, w.dim_date)  # the production fact has the same lines
+    path = f"{new_run_folder(spark, 'reconcile_production_forecasts')}/own_forecasts"
+    write_table(nodes, path)
+    return RC.reconcile(read_current(spark, path))
+
+
 def backtest_production_forecast(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     """How the trend forecast would have done over the last six months, per region."""
     w, rows = _star(spark, root, as_of)

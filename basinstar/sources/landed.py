@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FILINGS = "volumetric_filings"
 FILING_ARCHIVES = "filing_archives"
@@ -19,6 +20,9 @@ FIELD_CODES = "field_codes"
 PRICE_FEED_ITEMS = "price_feed_items"
 COST_INCIDENTS = "cost_incidents"
 
+# What a refresh is built from.
+INPUTS = (FILINGS, REGISTER_LINES, OPERATOR_CODES, FIELD_CODES, PRICE_FEED_ITEMS, COST_INCIDENTS)
+
 FILING_COLUMNS = (
     "file_month", "production_month", "operator_baid", "from_to_id_identifier",
     "activity_id", "product_id", "volume", "received_at",
@@ -36,6 +40,13 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+def content_stamp(spark: SparkSession, root: str, name: str) -> str:
+    """A text that changes when a table's files are added, removed or replaced. Only names, sizes and times are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(root, name))
+    stamp = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{name}:{stamp[0]}:{stamp[1]}"
+
+
 def read_filings(spark: SparkSession, root: str) -> DataFrame:
     """The monthly filing lines, with only the columns the jobs use."""
     return read_table(spark, root, FILINGS, FILING_COLUMNS)

@@ -12,7 +12,7 @@ import pytest
 from basinstar.operators import reports as R
 from basinstar.plans import filings, refresh
 from basinstar.plans.workload import Workload
-from basinstar.sources import sinks
+from basinstar.sources import landed, sinks
 from tests.compare import same_rows
 
 
@@ -35,6 +35,14 @@ def test_refresh_resumes_repeats_and_matches_lazy_plan(spark, tiny, monkeypatch)
     assert sinks.current_version_path(spark, f"{out}/filings") != first_filings
 
 
+def test_replaced_inputs_are_noticed(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(f"{tiny}/operator_codes.parquet", folder)
+    stamps = [landed.content_stamp(spark, folder, landed.OPERATOR_CODES) for _ in range(2)]
+    os.utime(f"{folder}/operator_codes.parquet", (1, 1))
+    assert stamps[0] == stamps[1] != landed.content_stamp(spark, folder, landed.OPERATOR_CODES)
+
+
 def test_queries_see_newly_landed_lines(spark, tiny):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.mkdir(f"{folder}/volumetric_filings.parquet")

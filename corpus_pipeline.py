@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinstar.llm import jobs, near_duplicates, packing, secret_scan, text_quality, toxicity
-from basinstar.sources.sinks import new_run_folder
+from basinstar.sources.sinks import is_complete, new_run_folder, read_current, write_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,11 +46,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``; each result but the last is stored in a new shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` in ``sf_dir``; each result but the last is stored in a shared ``folder``.
+
+    By default the folder is a new one. Given the folder of a stopped run over the
+    same documents, the stages finished there are read instead of run again.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = new_run_folder(spark, "corpus_pipeline")
+    folder = folder or new_run_folder(spark, "corpus_pipeline")
     for number, (_, stage) in enumerate(STAGES[:-1]):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        stored = f"{folder}/{number}"
+        if not is_complete(spark, stored):
+            write_table(stage(spark, docs, sf_dir), stored)
+        docs = read_current(spark, stored)
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from basinstar import config as C
 from basinstar.functions.calendar import year_month_text
+from basinstar.operators.ranking import exact_percentiles
+from basinstar.sources.sinks import ensure_checkpoint_dir
 
 COST_COLUMNS = ("uwi", "date_key", "product_type", "opex_forage", "opex_maintenance", "opex_total", "capex", "devise")
 
@@ -88,9 +90,8 @@ def _with_all_group(rows: DataFrame) -> DataFrame:
 
 def profile_costs(costs: DataFrame, volumes: DataFrame) -> DataFrame:
     """Exact 5th, 50th and 95th percentiles, weighted mean and out-of-band rows per product and overall."""
-    from basinstar.operators.ranking import exact_percentiles
-
-    rows = _with_all_group(opex_per_boe_rows(costs, volumes))
+    ensure_checkpoint_dir(costs.sparkSession)
+    rows = _with_all_group(opex_per_boe_rows(costs, volumes).select("product_type", "opex_total", "volume_boe", "opex_per_boe").checkpoint())
     lo, hi = C.COST_PROFILE_BAND
     stats = rows.groupBy("product_type").agg(
         F.count(F.lit(1)).alias("rows"),

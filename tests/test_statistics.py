@@ -27,6 +27,30 @@ def test_exact_percentiles_match_numpy_with_a_hot_group(spark):
             assert math.isclose(got[g][name], float(np.percentile(vals, q * 100)), rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_exact_percentiles_sort_only_values_near_the_quantile(spark):
+    # Made-up values, nearly all distinct: one large group without a name, one with a value that most rows share.
+    df = spark.range(200_000).select(
+        F.when(F.col("id") % 4 == 0, F.lit("shared")).alias("g"),
+        F.when(F.col("id") % 20 == 0, F.lit(7.0)).otherwise(F.xxhash64("id") / 1e15).alias("v"),
+    ).checkpoint()
+    quantiles = {"p10": 0.1, "p50": 0.5, "p99": 0.99, "top": 1.0}
+    got = {r["g"]: r for r in ranking.exact_percentiles(df, ["g"], "v", quantiles).collect()}
+    values = df.toPandas()
+    for g, rows in ((None, values[values["g"].isna()]), ("shared", values[values["g"] == "shared"])):
+        for name, q in quantiles.items():
+            assert math.isclose(got[g][name], float(np.percentile(rows["v"], q * 100)), rel_tol=1e-12)
+    rows = df.select(F.struct("g").alias("_group"), F.col("v").alias("_value"))
+    ranges = ranking._search_ranges(rows, quantiles)
+    assert ranges.where("_low IS NULL").count() == 0
+    near = rows.join(ranges, "_group").where("_value BETWEEN _low AND _high AND _value != 7").count()
+    assert near < 0.01 * df.count()
+
+
+def test_exact_percentiles_of_nothing(spark):
+    df = spark.createDataFrame([("a", None)], "g string, v double")
+    assert ranking.exact_percentiles(df, ["g"], "v", {"p50": 0.5}).collect() == []
+
+
 def test_dense_rank_matches_pandas(spark):
     rng = np.random.default_rng(3)
     vals = [float(v) for v in rng.integers(0, 40, 500)] + [None, None]

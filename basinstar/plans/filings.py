@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basinstar import config as C
 from basinstar.operators import filings as ops
+from basinstar.operators import typical_volumes
 from basinstar.plans.workload import Workload
 from basinstar.sources import archives as archive_files
 from basinstar.sources import landed, sinks
@@ -119,3 +120,24 @@ def operator_well_volumes(spark: SparkSession, root: str, as_of: date = C.DEFAUL
 def filing_restatements(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
     """How far each month's production rests on late, repeated or withdrawn lines."""
     return ops.filing_restatements(landed.read_table(spark, root, landed.FILINGS), as_of)
+
+
+def run_quarantine(clean: DataFrame, out: str) -> str:
+    """Split clean filings into ``out/accepted`` and ``out/quarantine``; return the path of the latter.
+
+    Suspect lines keep their well's usual volume and their ratio to it, so that a reviewer can release or correct them.
+    """
+    spark = clean.sparkSession
+    sinks.write_table(clean, f"{out}/filings")
+    stored = sinks.read_current(spark, f"{out}/filings")
+    sinks.write_table(typical_volumes.usual_volumes(stored), f"{out}/usual_volumes")
+    judged = typical_volumes.judge_volumes(stored, sinks.read_current(spark, f"{out}/usual_volumes"))
+    sinks.write_table(judged.where(~F.col("suspect")).select(*clean.columns), f"{out}/accepted")
+    sinks.write_table(judged.where("suspect").drop("suspect"), f"{out}/quarantine")
+    return f"{out}/quarantine"
+
+
+def quarantine_suspect_volumes(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Hold back volumes that look like unit errors, in a fresh run folder, and return them."""
+    out = sinks.new_run_folder(spark, "quarantine_suspect_volumes")
+    return sinks.read_current(spark, run_quarantine(Workload(spark, root, as_of).clean_filings, out))

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basinstar import config as C
+from basinstar.operators import explanations
 from basinstar.operators import forecast as FC
 from basinstar.operators import measures as M
 from basinstar.operators import reconciliation as RC
@@ -216,3 +217,15 @@ def forecast_production_smoothing(spark: SparkSession, root: str, as_of: date =
     """Holt forecasts per region by default; ``by`` may also be ``uwi`` or ``operator_name``."""
     w, rows = _star(spark, root, as_of, "region", "operator_name")
     return FC.smoothing_forecast(rows, w.dim_date, by)
+
+
+def revenue_bridge(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """What moved revenue from one year to the next: prices, volumes, new wells or stopped ones."""
+    w = Workload(spark, root, as_of)
+    return explanations.revenue_bridge(w.fact_production, w.dim_well, w.dim_date)
+
+
+def explain_opex_gaps(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Whether a region is dear because of what it produces or because of how it produces."""
+    w = Workload(spark, root, as_of)
+    return explanations.opex_gaps(w.fact_production, w.dim_well)

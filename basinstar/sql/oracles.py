@@ -96,6 +96,11 @@ QUERY_FRAGMENTS = {
     "idle_wells": "idle_wells",
     "offset_well_benchmark": "offset_well_benchmark",
     "linked_slicer_values": "linked_slicer_values",
+    "type_curves": "type_curves",
+    "operator_growth": "operator_growth",
+    "revenue_bridge": "revenue_bridge",
+    "explain_opex_gaps": "explain_opex_gaps",
+    "quarantine_suspect_volumes": "quarantine_suspect_volumes",
 }
 
 

@@ -67,6 +67,11 @@ MODULES = {
     "idle_wells": "portfolio",
     "offset_well_benchmark": "portfolio",
     "linked_slicer_values": "reports",
+    "type_curves": "portfolio",
+    "operator_growth": "portfolio",
+    "revenue_bridge": "reports",
+    "explain_opex_gaps": "reports",
+    "quarantine_suspect_volumes": "filings",
 }
 
 
@@ -89,7 +94,8 @@ def test_query_matches_reference_sql(spark, small, duck, query):
 
 
 ODD_CORE = ("ingest_filings", "monthly_volumes", "build_well_register", "build_monthly_prices", "build_well_emissions", "build_fact_production",
-            "emissions_by_operator", "filing_restatements", "well_payout", "well_decline_rates", "idle_wells", "offset_well_benchmark", "linked_slicer_values")
+            "emissions_by_operator", "filing_restatements", "well_payout", "well_decline_rates", "idle_wells", "offset_well_benchmark", "linked_slicer_values",
+            "type_curves", "operator_growth", "revenue_bridge", "explain_opex_gaps", "quarantine_suspect_volumes")
 
 
 @pytest.fixture(scope="module")

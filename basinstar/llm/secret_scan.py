@@ -26,6 +26,7 @@ LEAST_RATIO = 10.0
 SAMPLE_DOCS = 1000
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[SECRET]"
+BLOCK = 256
 
 
 def labelled_strings(docs: DataFrame, most_docs: int = SAMPLE_DOCS) -> DataFrame:
@@ -78,10 +79,31 @@ def randomness(token: Column, ratios: list[float]) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, even where ``use`` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(spans: Column) -> Column:
+    """A filled array cut into arrays of ``BLOCK`` elements, so that work on very many spans doesn't grow with their square."""
+    return _once(spans, lambda array: F.transform(F.sequence(F.lit(1), F.size(array), F.lit(BLOCK)), lambda i: F.slice(array, i, BLOCK)))
+
+
+def _outside(spans: Column, base: Column) -> Column:
+    """The ``spans`` that don't lie within one of ``base``, which are sorted. Only blocks that reach around a span are searched."""
+    within = lambda span, b: (b.start <= span.start) & (span.end <= b.end)
+    reach = F.transform(_blocks(base), lambda block: F.struct(
+        F.get(block, F.lit(0)).start.alias("start"), F.array_max(F.transform(block, lambda b: b.end)).alias("end"), block.alias("spans")
+    ))
+    kept = _once(reach, lambda blocks: F.filter(spans, lambda span: ~F.exists(blocks, lambda r: within(span, r) & F.exists(r.spans, lambda b: within(span, b)))))
+    return F.when((F.size(spans) > 0) & (F.size(base) > 0), kept).otherwise(spans)
+
+
 def _spans(text: Column, kind: str, pattern: str, keep=None) -> Column:
     """Leftmost non-overlapping matches as an array of ``start, rank, end``; ``keep`` tells which stay.
 
-    The lengths of the matches and of the texts between them add up to the positions.
+    The lengths of the matches and of the texts between them add up to the positions,
+    first within blocks of matches, then over the blocks.
     """
     between = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -90,15 +112,21 @@ def _spans(text: Column, kind: str, pattern: str, keep=None) -> Column:
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int>>")
     start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
 
+    def span(begin: Column, end: Column) -> Column:
+        return F.struct(begin.alias("start"), rank.alias("rank"), end.alias("end"))
+
     def add(done: Column, x: Column) -> Column:
         begin = done.at + x.gap
         end = begin + x.size
-        span = F.array(F.struct(begin.alias("start"), rank.alias("rank"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(x.kept, F.concat(done.spans, span)).otherwise(done.spans).alias("spans"))
+        return F.struct(end.alias("at"), F.when(x.kept, F.concat(done.spans, F.array(span(begin, end)))).otherwise(done.spans).alias("spans"))
+
+    def append(done: Column, block: Column) -> Column:
+        moved = F.transform(block.spans, lambda s: span(done.at + s.start, done.at + s.end))
+        return F.struct((done.at + block.at).alias("at"), F.concat(done.spans, moved).alias("spans"))
 
     rows = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("gap"), F.transform(matches, lambda m: F.length(m)).alias("size"), kept.alias("kept"))
-    found = F.aggregate(rows, start, add, lambda done: done.spans)
-    return F.when(text.rlike(pattern), found).otherwise(nothing)
+    placed = F.transform(_blocks(rows), lambda block: F.aggregate(block, start, add))
+    return F.when(text.rlike(pattern), F.aggregate(placed, start, append, lambda done: done.spans)).otherwise(nothing)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -112,8 +140,7 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     unlikely = lambda matches: F.transform(matches, lambda token: randomness(token, ratios) >= LEAST_RATIO)
     base = F.concat(_spans(text, "assign", ASSIGNED, long_enough), _spans(text, "access", ACCESS_KEY), _spans(text, "hex", HEXADECIMAL))
     found = docs.withColumns({"base_spans": F.array_sort(base), "random_spans": _spans(text, "random", TOKEN, unlikely)})
-    inside = lambda span: F.exists("base_spans", lambda b: (b.start <= span.start) & (span.end <= b.end))
-    return found.withColumn("random_spans", F.filter("random_spans", lambda span: ~inside(span)))
+    return found.withColumn("random_spans", _outside(F.col("random_spans"), F.col("base_spans")))
 
 
 def span_list(spans: Column) -> Column:

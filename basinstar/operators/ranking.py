@@ -24,6 +24,8 @@ from basinstar.sources.sinks import ensure_checkpoint_dir
 
 # The sketch that narrows a search for a percentile errs by at most one rank in this many.
 SKETCH_ACCURACY = 10_000
+# A table of at most this many groups is handed to every task whole.
+FEW_GROUPS = 10_000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -56,6 +58,16 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], value_col: str,
     return _running_totals(df, group_cols, order, F.lit(1)).withColumn("_pos", F.col("_upto") - 1).drop("_upto")
 
 
+def with_group_figures(rows: DataFrame, figures: DataFrame, group_col: str) -> DataFrame:
+    """``rows`` of the groups in ``figures`` with the columns that ``figures`` has for them.
+
+    A shuffle by group would gather each group in one task. Where there are few groups, rows
+    stay in their tasks instead. ``figures`` is read twice, so pass a stored table.
+    """
+    few = figures.limit(FEW_GROUPS + 1).count() <= FEW_GROUPS
+    return rows.join(F.broadcast(figures) if few else figures, group_col)
+
+
 def _search_ranges(rows: DataFrame, quantiles: dict[str, float]) -> DataFrame:
     """Per group and quantile, a narrow range of values that holds the order statistics around it.
 
@@ -63,9 +75,9 @@ def _search_ranges(rows: DataFrame, quantiles: dict[str, float]) -> DataFrame:
     misses a neighbour of the quantile is opened to the whole group, so a poor sketch only costs time.
     """
     near = [min(1.0, max(0.0, q + side * 2 / SKETCH_ACCURACY)) for q in quantiles.values() for side in (-1, 1)]
-    sketched = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_value", near, SKETCH_ACCURACY).alias("_ends"))
+    sketched = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_value", near, SKETCH_ACCURACY).alias("_ends")).checkpoint()
     ends = [(F.col("_ends")[2 * i], F.col("_ends")[2 * i + 1]) for i in range(len(quantiles))]
-    ranked = rows.join(sketched, "_group").groupBy("_group", "_n", "_ends").agg(*(
+    ranked = with_group_figures(rows, sketched, "_group").groupBy("_group", "_n", "_ends").agg(*(
         count.alias(f"_{name}{i}") for i, (low, high) in enumerate(ends)
         for name, count in (("below", F.count_if(F.col("_value") < low)), ("upto", F.count_if(F.col("_value") <= high)))
     ))
@@ -77,7 +89,7 @@ def _search_ranges(rows: DataFrame, quantiles: dict[str, float]) -> DataFrame:
                         F.when(holds, ends[i][0]).alias("_low"), F.when(holds, ends[i][1]).alias("_high"))
 
     searches = F.array(*(search(i, name, q) for i, (name, q) in enumerate(quantiles.items())))
-    return ranked.select("_group", F.explode(searches).alias("_s")).select("_group", "_s.*")
+    return ranked.select("_group", F.explode(searches).alias("_s")).select("_group", "_s.*").checkpoint()
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str, quantiles: dict[str, float]) -> DataFrame:
@@ -93,10 +105,11 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     # A struct of the group columns also joins groups that are null.
     group = F.struct(F.lit(0).alias("all"), *group_cols)
     rows = df.where(F.col(value_col).isNotNull()).select(group.alias("_group"), F.col(value_col).alias("_value"))
+    ensure_checkpoint_dir(df.sparkSession)
     ranges = _search_ranges(rows, quantiles)
     inside = (F.col("_low").isNull() | (F.col("_value") >= F.col("_low"))) & (F.col("_high").isNull() | (F.col("_value") <= F.col("_high")))
     # Counted per value, a value shared by most rows is one row.
-    counts = rows.join(ranges, "_group").where(inside).groupBy(*ranges.columns[:4], "_value").agg(F.count(F.lit(1)).alias("_count"))
+    counts = with_group_figures(rows, ranges, "_group").where(inside).groupBy(*ranges.columns[:4], "_value").agg(F.count(F.lit(1)).alias("_count"))
     running = _running_totals(counts, ["_group", "_name"], F.col("_value").asc(), F.col("_count"))
 
     def at(position: Column) -> Column:

@@ -46,6 +46,13 @@ def test_exact_percentiles_sort_only_values_near_the_quantile(spark):
     assert near < 0.01 * df.count()
 
 
+def test_a_large_group_stays_in_its_tasks_when_its_figures_are_added(spark):
+    rows = spark.range(0, 40_000, 1, 8).select(F.lit("large").alias("g"), "id")
+    figures = spark.createDataFrame([("large", 1), ("none", 2)], "g string, figure int").checkpoint()
+    joined = ranking.with_group_figures(rows, figures, "g").groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(r["count"] for r in joined) == [5_000] * 8
+
+
 def test_exact_percentiles_of_nothing(spark):
     df = spark.createDataFrame([("a", None)], "g string, v double")
     assert ranking.exact_percentiles(df, ["g"], "v", {"p50": 0.5}).collect() == []

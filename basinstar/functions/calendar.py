@@ -12,7 +12,9 @@ def _c(col: Column | str) -> Column:
 
 def parse_year_month(col: Column | str) -> Column:
     """``YYYY-MM`` text to the first day of that month; anything else is null."""
-    return F.try_to_date(_c(col), "yyyy-MM")
+    text = _c(col)
+    usual = (F.length(text) == 7) & (F.substring(text, 5, 1) == "-")  # a cast is much faster than a pattern
+    return F.when(usual, F.concat(text, F.lit("-01")).try_cast("date")).otherwise(F.try_to_date(text, "yyyy-MM"))
 
 
 def month_key(col: Column | str) -> Column:

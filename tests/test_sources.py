@@ -10,6 +10,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from basinstar.functions.calendar import parse_year_month
 from basinstar.operators import prices
 from basinstar.sources import archives
 from basinstar.sources.code_lists import operator_lookup
@@ -89,3 +90,12 @@ def test_price_payloads_parse_like_landed_items(spark):
     assert (o["wti_usd"], o["wcs_usd"]) == (72.0, 55.0)
     assert abs(prices.monthly_fx(items).first()["taux_usdcad"] - 1.42) < 1e-12
     assert prices.check_price_feed(items.where(F.col("feed") == "oil")).select("feed", "problem").collect() == [("gas", "no_usable_rows")]
+
+
+def test_only_four_digits_a_dash_and_a_month_are_a_month(spark):
+    # Made-up texts, most of them malformed on purpose.
+    texts = ["2024-06", "0000-01", "2024-13", "2024-00", "2024-6", " 202-01", "2024-1 ", "2024-1T", "+202-01", "2024-01-01", "10000-01", "", None]
+    months = spark.createDataFrame([(text,) for text in texts], "text string")
+    pattern = F.try_to_date("text", "yyyy-MM")
+    assert months.where(~parse_year_month("text").eqNullSafe(pattern)).collect() == []
+    assert months.where(parse_year_month("text") == "2024-06-01").count() == 1

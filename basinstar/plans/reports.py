@@ -168,7 +168,8 @@ def linked_slicer_values(spark: SparkSession, root: str, as_of: date = C.DEFAULT
 
 
 def role_restricted_kpis(spark: SparkSession, root: str, as_of: date = C.DEFAULT_AS_OF) -> DataFrame:
-    w = Workload(spark, root, as_of)
+    """Headline figures per role. All three facts rest on the base tables, so these are stored first and computed once."""
+    w = stored_workload(spark, root, new_run_folder(spark, "role_restricted_kpis"), as_of)
     return R.role_kpis(w.fact_production, w.dim_well, w.fact_monthly_kpis, w.fact_emissions_scope)
 
 

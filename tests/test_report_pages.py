@@ -108,3 +108,8 @@ def test_each_role_can_be_read_alone(spark, tiny):
     folder = os.path.dirname(os.path.dirname(extract.inputFiles()[0]))
     alone = spark.read.parquet(f"{folder}/role=Nord")
     assert alone.count() == extract.where("role = 'Nord'").count() > 0
+
+
+def test_role_figures_rest_on_stored_base_tables(spark, tiny):
+    files = reports.role_restricted_kpis(spark, tiny).inputFiles()
+    assert files and not any("volumetric_filings" in file for file in files)

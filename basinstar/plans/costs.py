@@ -16,7 +16,9 @@ def run_costs(
     spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT_AS_OF, stored: dict[str, DataFrame] | None = None
 ) -> str:
     """Write the cost table (Parquet and CSV) and its profile under ``out``."""
-    w = Workload(spark, root, as_of, stored=stored)
+    sinks.ensure_checkpoint_dir(spark)
+    volumes = Workload(spark, root, as_of, stored=stored).monthly_volumes.checkpoint()  # for the costs and for their profile
+    w = Workload(spark, root, as_of, stored={**(stored or {}), "monthly_volumes": volumes})
     table = f"{out}/costs"
     sinks.write_table(w.costs, table, formats=("parquet", "csv"))
     sinks.write_table(ops.profile_costs(sinks.read_current(spark, table), w.monthly_volumes), f"{out}/reports/profile_costs")

@@ -23,10 +23,11 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -49,18 +50,18 @@ NEIGHBOURS = 16
 # Terms in more than this share of a shard's documents have a column of weights instead of a list.
 COMMON = 1 / 4
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_FINAL_MARK = re.compile(r"(?<=[a-z])([.,]) ")
 _NOT_LATIN = re.compile(r"[^\x00-\xff]|<\|")  # or a control token, which counts only as it is written
 _COLUMNS = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")])
 
 
-def _plain(text: str) -> str:
-    """The same tokens from fewer distinct words: no line breaks or final marks, and no capitals in Latin text.
+def _plain(word: str) -> tuple[str, str]:
+    """A word without its final mark, and that mark: the same tokens from fewer distinct words. Latin words lose their capitals.
 
     Other alphabets have capitals that lower differently at the end of a word or compose differently, so they stay.
     """
-    text = _FINAL_MARK.sub(r" \1 ", text.replace("\n", " "))
-    return text if _NOT_LATIN.search(text) else text.lower()
+    if not _NOT_LATIN.search(word):
+        word = word.lower()
+    return (word[:-1], word[-1]) if word[-1:] in (".", ",") and "a" <= word[-2:-1] <= "z" else (word, "")
 
 
 def id_type(tokenizer_file: str) -> str:
@@ -73,27 +74,51 @@ class Tokens:
     """Token ids of texts by a tokenizer that drops spaces and never joins words across them."""
 
     def __init__(self, tokenizer_file: str):
+        self.stored_as = id_type(tokenizer_file)
         self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
+        self.latin = tokenizers.Tokenizer.from_file(tokenizer_file)
+        self.latin.normalizer = tokenizers.normalizers.Sequence([])  # changes nothing in Latin words without capitals, but takes a third of the time
+        self.marks = {"": b"", **self._encode([".", ","])}
         self.memory: dict[str, bytes] = {}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text and ``END_ID``. Only words that aren't remembered are tokenized, all at once."""
-        split = [_plain(text or "").split(" ") for text in texts]
-        words = list(chain.from_iterable(split))
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word, as bytes."""
+        other = {word for word in words if _NOT_LATIN.search(word)}
+        known = {}
+        for tokenizer, own in ((self.tokenizer, list(other)), (self.latin, [word for word in words if word not in other])):
+            ids = [e.ids for e in tokenizer.encode_batch_fast(own, add_special_tokens=False)]
+            ends = np.cumsum([0, *map(len, ids)]) * np.dtype(self.stored_as).itemsize
+            held, ends = np.fromiter(chain.from_iterable(ids), self.stored_as).tobytes(), ends.tolist()
+            known.update((word, held[start:end]) for word, start, end in zip(own, ends, ends[1:]))
+        return known
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words. Only those that aren't remembered are tokenized, all at once."""
         found = list(map(self.memory.get, words))
         gaps = [i for i, ids in enumerate(found) if ids is None]
-        new = list({words[i] for i in gaps})
-        fresh = dict(zip(new, self._encode(new)))
-        for i in gaps:
-            found[i] = fresh[words[i]]
-        if len(self.memory) + len(new) > REMEMBERED_WORDS:
+        plain = [_plain(words[i]) for i in gaps]
+        known = self._encode(list({word for word, _ in plain if word not in self.memory}))
+        for i, (word, mark) in zip(gaps, plain):
+            found[i] = (known[word] if word in known else self.memory[word]) + self.marks[mark]
+        if len(self.memory) + len(known) + len(gaps) > REMEMBERED_WORDS:
             self.memory.clear()
-        self.memory.update((word, ids) for word, ids in fresh.items() if len(word) <= LONGEST_KEPT)
-        end, parts = np.array([END_ID], "<u4").tobytes(), iter(found)
-        return [np.frombuffer(b"".join([*islice(parts, len(words)), end]), "<u4") for words in split]
+        known.update((words[i], found[i]) for i in gaps)
+        self.memory.update((word, ids) for word, ids in known.items() if len(word) <= LONGEST_KEPT)
+        return found
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text and ``END_ID``, as bytes of the type ``stored_as``. A null text is empty."""
+        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        split = pc.split_pattern(pc.binary_join_element_wise(spaced, "\n", " "), " ")  # no word but the last is a line break
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = self._ids([word for word in distinct if word != "\n"])
+        if distinct:
+            ids.insert(distinct.index("\n"), np.array([END_ID], self.stored_as).tobytes())
+        placed = pa.array(ids, pa.binary()).take(words.indices)
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(placed).to_numpy(), dtype=np.int64)])
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds[ends].astype(np.int32)), placed.buffers()[2]])
 
 
 @lru_cache(maxsize=1)
@@ -237,15 +262,15 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(column, f.type) for column, f in zip(zip(*rows), _COLUMNS)], schema=_COLUMNS)
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, stored_as: str) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of each text as numbers of the type ``stored_as``."""
+def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of each text as numbers of the type :func:`id_type`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                ids = [x.astype(stored_as).tobytes() for x in tokens(tokenizer_file).encode(part["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                ids = tokens(tokenizer_file).encode(part["text"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), ids], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
@@ -282,6 +307,10 @@ def subject(ids: Column, stored_as: str, term_weights: TermWeights, ranks: np.nd
         for start in range(0, len(column), 256):
             documents = [np.frombuffer(x, stored_as) for x in column[start : start + 256].to_pylist()]
             owners, terms, weights = term_weights.of(documents)
+            own = np.searchsorted(owners, np.arange(1, len(documents)))
+            least = [np.partition(w, -SUBJECT_TERMS)[-SUBJECT_TERMS] if len(w) > SUBJECT_TERMS else -np.inf for w in np.split(weights, own)]
+            heavy = weights >= np.array(least)[owners]  # only these need sorting
+            owners, terms, weights = owners[heavy], terms[heavy], weights[heavy]
             terms = terms[np.lexsort((terms, -weights, owners))]
             first = np.searchsorted(owners, np.arange(len(documents)))
             heaviest = np.arange(len(terms)) - first[owners] < SUBJECT_TERMS
@@ -315,7 +344,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     stored_as = id_type(tokenizer_file)
-    tokenized = tokenize(docs, tokenizer_file, stored_as).checkpoint()
+    tokenized = tokenize(docs, tokenizer_file).checkpoint()
     term_weights, total = weigh_terms(tokenized, stored_as)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

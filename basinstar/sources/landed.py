@@ -53,7 +53,8 @@ def read_filings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_register_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, REGISTER_LINES, ("line_no", "line"))
+    """The register's lines, spread over the tasks: a file cut at few places is read by few, and parsing a line is slow."""
+    return read_table(spark, root, REGISTER_LINES, ("line_no", "line")).hint("rebalance", F.col("line_no"))
 
 
 def read_operator_codes(spark: SparkSession, root: str) -> DataFrame:

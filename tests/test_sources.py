@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from basinstar.functions.calendar import parse_year_month
 from basinstar.operators import prices
-from basinstar.sources import archives
+from basinstar.sources import archives, landed
 from basinstar.sources.code_lists import operator_lookup
+from basinstar.sources.register_file import split_register_lines
 
 
 def _zip_bytes(name: str, payload: bytes) -> bytes:
@@ -99,3 +100,18 @@ def test_only_four_digits_a_dash_and_a_month_are_a_month(spark):
     pattern = F.try_to_date("text", "yyyy-MM")
     assert months.where(~parse_year_month("text").eqNullSafe(pattern)).collect() == []
     assert months.where(parse_year_month("text") == "2024-06-01").count() == 1
+
+
+def test_register_in_one_file_is_parsed_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = spark.range(1000).select(F.col("id").alias("line_no"), F.encode(F.lit("\x0b00/01-01-001-01W4/0 \t \r\tx"), "ISO-8859-1").alias("line"))
+    lines.coalesce(1).write.parquet(landed.table_path(root, landed.REGISTER_LINES))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # so few lines would be put together again
+    spark.conf.set(setting, False)
+    try:
+        split = split_register_lines(landed.read_register_lines(spark, root))
+        rows = split.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(rows) == 1000 and len({r["task"] for r in rows}) > 1
+    assert {(r["n_fields"], r["uwi_display"], r["uwi_id"], r["update_flag"], r["well_name"]) for r in rows} == {(3, "00/01-01-001-01W4/0", "", "x", "")}

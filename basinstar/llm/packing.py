@@ -42,83 +42,98 @@ END_ID = 2
 SHARD_TOKENS = 4_000_000
 # Heaviest terms that decide where a document goes.
 SUBJECT_TERMS = 16
-# Words whose ids a Python worker remembers, some 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a Python worker remembers.
+REMEMBERED_WORDS = 600_000
 # BM25 saturation and length normalisation; least number of neighbours asked for at once.
 K1, B = 1.2, 0.75
 NEIGHBOURS = 16
 # Terms in more than this share of a shard's documents have a column of weights instead of a list.
 COMMON = 1 / 4
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_NOT_LATIN = re.compile(r"[^\x00-\xff]|<\|")  # or a control token, which counts only as it is written
+# Text tokenized at once, in bytes.
+SLICE_BYTES = 12_000_000
+# Texts with control tokens, which count only as they are written, or combining marks, which compose with some small letters only.
+_KEEPS_CAPITALS = r"<\||\pM"
+# A token never goes on from a letter to one of these characters. The bar stays, as control tokens have it.
+_LETTER_THEN_MARK = r"([A-Za-zß-öø-ÿ])([!-@\[-`{}~])"
+_PLAIN = re.compile(r"[a-zß-öø-ÿ]+|[!-/:-@\[-`{-~]+")
 _COLUMNS = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")])
 
 
-def _plain(word: str) -> tuple[str, str]:
-    """A word without its final mark, and that mark: the same tokens from fewer distinct words. Latin words lose their capitals.
-
-    Other alphabets have capitals that lower differently at the end of a word or compose differently, so they stay.
-    """
-    if not _NOT_LATIN.search(word):
-        word = word.lower()
-    return (word[:-1], word[-1]) if word[-1:] in (".", ",") and "a" <= word[-2:-1] <= "z" else (word, "")
-
-
 def id_type(tokenizer_file: str) -> str:
     """The smallest type that holds all token ids, for storing them."""
     ids = tokenizers.Tokenizer.from_file(tokenizer_file).get_vocab().values()
     return "<u2" if max(ids, default=0) < 1 << 16 else "<u4"
 
 
+def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``ids`` as bytes, one run for each length."""
+    ends = np.concatenate([[0], np.cumsum(lengths)]) * ids.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
+
+
 class Tokens:
-    """Token ids of texts by a tokenizer that drops spaces and never joins words across them."""
+    """Token ids of texts by a tokenizer that drops spaces, never joins words across them and marks the last token of each.
+
+    Texts are cut at spaces and between letters and marks. Each distinct word is tokenized
+    once and remembered; words and their ids lie in arrays, some 30 bytes each.
+    """
 
     def __init__(self, tokenizer_file: str):
         self.stored_as = id_type(tokenizer_file)
         self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
-        self.latin = tokenizers.Tokenizer.from_file(tokenizer_file)
-        self.latin.normalizer = tokenizers.normalizers.Sequence([])  # changes nothing in Latin words without capitals, but takes a third of the time
-        self.marks = {"": b"", **self._encode([".", ","])}
-        self.memory: dict[str, bytes] = {}
-
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        # Small Latin letters, or marks, make one word as they are. Without looking for its parts that takes half the time.
+        self.plain = tokenizers.Tokenizer.from_file(tokenizer_file)
+        self.plain.normalizer = tokenizers.normalizers.Sequence([])
+        whole_words = [tokenizers.pre_tokenizers.WhitespaceSplit(), tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        self.plain.pre_tokenizer = tokenizers.pre_tokenizers.Sequence(whole_words)
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        marks = [".", ","]
+        self.first_words = pa.array(["\n", *marks])  # no word but the end of a text is a line break
+        self.first_ids = pa.concat_arrays([_as_binary(np.array([END_ID], self.stored_as), np.array([1])), self._encode(marks)])
+        self.words, self.ids = self.first_words, self.first_ids
+
+    @staticmethod
+    def _parts(words: list[str]) -> Iterator[list[str]]:
+        """The tokenizer's results take much more room than the ids, so it gets a few words at a time."""
+        return (words[start : start + 128] for start in range(0, len(words), 128))
+
+    def _encode(self, words: list[str]) -> pa.Array:
         """Ids of each word, as bytes."""
-        other = {word for word in words if _NOT_LATIN.search(word)}
-        known = {}
-        for tokenizer, own in ((self.tokenizer, list(other)), (self.latin, [word for word in words if word not in other])):
-            ids = [e.ids for e in tokenizer.encode_batch_fast(own, add_special_tokens=False)]
-            ends = np.cumsum([0, *map(len, ids)]) * np.dtype(self.stored_as).itemsize
-            held, ends = np.fromiter(chain.from_iterable(ids), self.stored_as).tobytes(), ends.tolist()
-            known.update((word, held[start:end]) for word, start, end in zip(own, ends, ends[1:]))
-        return known
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words. Only those that aren't remembered are tokenized, all at once."""
-        found = list(map(self.memory.get, words))
-        gaps = [i for i, ids in enumerate(found) if ids is None]
-        plain = [_plain(words[i]) for i in gaps]
-        known = self._encode(list({word for word, _ in plain if word not in self.memory}))
-        for i, (word, mark) in zip(gaps, plain):
-            found[i] = (known[word] if word in known else self.memory[word]) + self.marks[mark]
-        if len(self.memory) + len(known) + len(gaps) > REMEMBERED_WORDS:
-            self.memory.clear()
-        known.update((words[i], found[i]) for i in gaps)
-        self.memory.update((word, ids) for word, ids in known.items() if len(word) <= LONGEST_KEPT)
-        return found
+        is_plain = np.fromiter((_PLAIN.fullmatch(word) is not None for word in words), bool, len(words))
+        plain = [word for word, own in zip(words, is_plain.tolist()) if own]
+        other = [word for word, own in zip(words, is_plain.tolist()) if not own]
+        own_ids = [e.ids for part in self._parts(other) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        joined = (self.plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids for part in self._parts(plain))
+        ids = np.fromiter(chain.from_iterable(joined), self.stored_as)
+        lengths = [np.array([len(own) for own in own_ids], np.int64), np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)]
+        encoded = _as_binary(np.concatenate([np.fromiter(chain.from_iterable(own_ids), self.stored_as), ids]), np.concatenate(lengths))
+        return encoded.take(pa.array(np.argsort(np.argsort(is_plain, kind="stable"))))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text and ``END_ID``, as bytes of the type ``stored_as``. A null text is empty."""
-        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        split = pc.split_pattern(pc.binary_join_element_wise(spaced, "\n", " "), " ")  # no word but the last is a line break
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        texts = pc.if_else(pc.match_substring_regex(texts, _KEEPS_CAPITALS), texts, pc.ascii_lower(texts))
+        texts = pc.replace_substring_regex(texts, _LETTER_THEN_MARK, r"\1 \2")
+        split = pc.split_pattern(pc.binary_join_element_wise(texts, "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = self._ids([word for word in distinct if word != "\n"])
-        if distinct:
-            ids.insert(distinct.index("\n"), np.array([END_ID], self.stored_as).tobytes())
-        placed = pa.array(ids, pa.binary()).take(words.indices)
-        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(placed).to_numpy(), dtype=np.int64)])
+        places = pc.index_in(words.dictionary, self.words)
+        new = words.dictionary.filter(places.is_null())
+        new_ids = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+        places = pc.replace_with_mask(places, places.is_null(), pa.array(np.arange(len(new), dtype=np.int32) + len(self.words)))
+        placed = pa.concat_arrays([self.ids, new_ids]).take(places.take(words.indices))
+        self._remember(new, new_ids)
+        bounds = np.frombuffer(placed.buffers()[1], np.int32)[: len(placed) + 1]
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds[ends].astype(np.int32)), placed.buffers()[2]])
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds[ends]), placed.buffers()[2]])
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = pc.less_equal(pc.binary_length(words), LONGEST_KEPT)
+        if len(self.words) + len(words) > REMEMBERED_WORDS:
+            self.words, self.ids = self.first_words, self.first_ids
+        self.words, self.ids = pa.concat_arrays([self.words, words.filter(short)]), pa.concat_arrays([self.ids, ids.filter(short)])
 
 
 @lru_cache(maxsize=1)
@@ -143,10 +158,16 @@ class TermWeights:
     mean_length: float
 
     def of(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Position of the document, term and weight, in the order of :func:`term_counts`."""
-        owners, terms, counts = term_counts(documents)
-        lengths = np.array([len(ids) for ids in documents]) / self.mean_length
-        return owners, terms, self.rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owners]))
+        """Position of the document, term and weight, in the order of :func:`term_counts`. Counting takes much room, so it goes part by part."""
+        parts = []
+        for start in range(0, len(documents), 256):
+            part = documents[start : start + 256]
+            owners, terms, counts = term_counts(part)
+            lengths = np.array([len(ids) for ids in part]) / self.mean_length
+            weights = self.rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owners]))
+            parts.append(((owners + start).astype(np.int32), terms.astype(np.int32), weights))
+        owners, terms, weights = map(np.concatenate, zip(*parts))
+        return owners, terms, weights
 
 
 class Neighbours:
@@ -156,7 +177,7 @@ class Neighbours:
         n = len(documents)
         owners, terms, weights = term_weights.of(documents)
         self.n, self.terms = n, terms
-        self.own = np.searchsorted(owners, np.arange(n + 1))
+        self.own = np.searchsorted(owners, np.arange(n + 1, dtype=owners.dtype))
         frequency = np.bincount(terms)
         common = np.flatnonzero(frequency > n * COMMON)
         self.column = np.full(len(frequency), -1)
@@ -165,7 +186,7 @@ class Neighbours:
         columns = self.column[terms]
         self.table[owners[columns >= 0], columns[columns >= 0]] = weights[columns >= 0]
         by_term = np.argsort(terms, kind="stable")
-        self.owners, self.posted = owners[by_term], weights[by_term]
+        self.owners, self.posted = owners[by_term].astype(np.intp), weights[by_term]
         self.lists = np.concatenate([[0], np.cumsum(frequency)])
 
     def closest(self, document: int, unused: np.ndarray, most: int = NEIGHBOURS) -> list[int]:
@@ -262,13 +283,22 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(column, f.type) for column, f in zip(zip(*rows), _COLUMNS)], schema=_COLUMNS)
 
 
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices with up to so many bytes in a column; a larger value has a slice of its own."""
+    ends, start = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(), dtype=np.int64), 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each text as numbers of the type :func:`id_type`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids = tokens(tokenizer_file).encode(part["text"])
                 yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), ids], names=["doc_id", "ids"])
 

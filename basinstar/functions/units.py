@@ -9,8 +9,8 @@ from basinstar import config as C
 
 
 def null_if_nan(col: Column) -> Column:
-    """Turn NaN into null: Spark treats ``NaN >= 0`` as true."""
-    return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
+    """Turn NaN into null: Spark treats ``NaN >= 0`` as true. ``col`` is evaluated once."""
+    return F.nanvl(col, F.lit(None).cast("double"))
 
 
 def boe_from_raw(product: Column, volume: Column) -> Column:

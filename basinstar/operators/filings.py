@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basinstar import config as C
 from basinstar.functions.calendar import month_key, parse_year_month, year_month_text
+from basinstar.functions.scalars import scalar_columns
 from basinstar.functions.units import boe_from_raw, null_if_nan
 
 CLEAN_COLUMNS = (
@@ -132,28 +133,30 @@ def filter_funnel(typed: DataFrame) -> DataFrame:
     )
 
 
-def profile_filings(typed: DataFrame) -> DataFrame:
+def profile_filings(typed: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """Row counts, months, ids, operators, nulls and negative volumes as ``metric, value`` rows.
 
-    Raw and clean metrics come from one scan: the clean rows are the typed
-    rows that pass :func:`keep_predicate`.
+    The clean rows are the typed rows that pass :func:`keep_predicate`. Distinct
+    values are counted over these alone, since each line is repeated for every
+    column whose values are counted; ``clean`` gives them where they are stored.
     """
-    clean = keep_predicate()
+    kept = keep_predicate()
+    distinct = {"months": "date_key", "ids": "uwi", "operators": "operator_id"}
     metrics = {
         "raw_rows": F.count(F.lit(1)),
-        "clean_rows": F.count_if(clean),
-        "clean_first_month": F.min(F.when(clean, F.col("date_key"))),
-        "clean_last_month": F.max(F.when(clean, F.col("date_key"))),
-        "clean_distinct_months": F.count_distinct(F.when(clean, F.col("date_key"))),
-        "clean_distinct_ids": F.count_distinct(F.when(clean, F.col("uwi"))),
-        "clean_distinct_operators": F.count_distinct(F.when(clean, F.col("operator_id"))),
+        "clean_rows": F.count_if(kept),
+        "clean_first_month": F.min(F.when(kept, F.col("date_key"))),
+        "clean_last_month": F.max(F.when(kept, F.col("date_key"))),
     }
     for col in ("operator_id", "uwi", "date", "product_type", "activity_type", "volume_brut"):
         metrics[f"raw_null_{col}"] = F.count_if(F.col(col).isNull())
     metrics["raw_negative_volumes"] = F.count_if(F.col("volume_brut") < 0)
-    one = typed.agg(*[expr.cast("double").alias(name) for name, expr in metrics.items()])
+    counted = (filter_filings(typed) if clean is None else clean).agg(
+        *[F.count_distinct(col).cast("double").alias(f"clean_distinct_{name}") for name, col in distinct.items()]
+    )
+    one = typed.agg(*[expr.cast("double").alias(name) for name, expr in metrics.items()]).select("*", *scalar_columns(counted))
     return one.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in metrics])).alias("m")
+        F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in one.columns])).alias("m")
     ).select("m.metric", "m.value")
 
 

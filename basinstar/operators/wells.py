@@ -203,13 +203,16 @@ def key_coverage(clean: DataFrame, register: DataFrame) -> DataFrame:
 
     Every filed id counts, facility codes included, compared exactly.
     """
-    filed = clean.select("uwi").where(F.col("uwi").isNotNull()).distinct()
-    reg = register.select("uwi").distinct()
-    common = filed.join(reg, "uwi", "left_semi")
-    counts = filed.agg(F.count(F.lit(1)).alias("filed_ids")).select(
-        "*",
-        *scalar_columns(reg.agg(F.count(F.lit(1)).alias("register_ids"))),
-        *scalar_columns(common.agg(F.count(F.lit(1)).alias("common_ids"))),
+    sides = clean.select("uwi", F.lit(True).alias("_filed"), F.lit(False).alias("_known")).unionByName(
+        register.select("uwi", F.lit(False).alias("_filed"), F.lit(True).alias("_known"))
+    )
+    # Joining the two sides would compare every filing line; an aggregate keeps one row per id in each task.
+    ids = sides.groupBy("uwi").agg(F.max("_filed").alias("_filed"), F.max("_known").alias("_known"))
+    filed = F.col("_filed") & F.col("uwi").isNotNull()
+    counts = ids.agg(
+        F.count_if(filed).alias("filed_ids"),
+        F.count_if("_known").alias("register_ids"),
+        F.count_if(filed & F.col("_known")).alias("common_ids"),
     )
     pct = F.when(F.col("filed_ids") > 0, F.lit(100.0) * F.col("common_ids") / F.col("filed_ids")).otherwise(F.lit(0.0))
     return counts.select(

@@ -42,15 +42,15 @@ def run_ingest(spark: SparkSession, root: str, out: str, as_of: date = C.DEFAULT
     w = Workload(spark, root, as_of)
     months = w.window
     window = ops.window_lines(w.filings, months)
-    status = month_status(window, months)
+    sinks.write_table(month_status(window, months), f"{out}/reports/filing_months")
+    status = sinks.read_current(spark, f"{out}/reports/filing_months")
     missing = [r["file_month"] for r in status.where(F.col("status") == "missing").collect()]
     if missing:
         log.warning("filing months without lines, skipped: %s", ", ".join(missing))
     table = f"{out}/filings"
     sinks.write_table(w.clean_filings, table, formats=("parquet", "csv"))
-    sinks.write_table(status, f"{out}/reports/filing_months")
     sinks.write_table(ops.filter_funnel(w.typed_window_lines), f"{out}/reports/filter_funnel")
-    sinks.write_table(ops.profile_filings(w.typed_window_lines), f"{out}/reports/profile_filings")
+    sinks.write_table(ops.profile_filings(w.typed_window_lines, sinks.read_current(spark, table)), f"{out}/reports/profile_filings")
     return table
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from basinstar.operators import wells
 from basinstar.plans import costs, reports, star
 
 QUERIES = {
@@ -41,3 +42,10 @@ def test_filings_scan_is_pruned_and_filtered(spark, tiny):
     assert scans
     assert all("In(file_month" in s for s in scans)
     assert all("operator_name" not in s.split("ReadSchema")[1] and "hours" not in s.split("ReadSchema")[1] for s in scans)
+
+
+def test_key_coverage_compares_ids_without_a_join(spark):
+    clean = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "uwi string")  # ids made up for the test
+    coverage = wells.key_coverage(clean, spark.createDataFrame([("a",), ("c",), ("d",), ("d",)], "uwi string"))
+    assert coverage.first().asDict() == {"filed_ids": 2, "register_ids": 3, "common_ids": 1, "coverage_pct": 50.0, "warning": True}
+    assert "Join" not in _plan(coverage) and "Subquery" not in _plan(coverage)

@@ -269,3 +269,11 @@ def test_price_grid_extends_to_prior_period_adjustments(spark):
     grid = filings.reporting_grid(rows, dt.date(2026, 8, 15)).orderBy("date").collect()
     assert [r["date_key"] for r in grid] == [202403, 202404, 202405, 202406, 202407, 202408]
     assert [r["in_file_window"] for r in grid] == [False, False, False, False, True, True]
+
+
+def test_profile_counts_distinct_values_of_stored_clean_lines(spark):
+    rows = [("A", "w1", dt.date(2026, 1, 1), 202601, "GAS", "PROD", 1.0), ("B", "w1", None, None, "GAS", "PROD", 2.0), (None, "w2", None, None, "GAS", "PROD", -1.0)]
+    typed = spark.createDataFrame(rows, "operator_id string, uwi string, date date, date_key int, product_type string, activity_type string, volume_brut double")
+    profile = dict(tuple(r) for r in filings.profile_filings(typed).collect())
+    assert profile["raw_rows"] == 3 and profile["clean_distinct_ids"] == 1 and profile["clean_distinct_operators"] == 2
+    assert dict(tuple(r) for r in filings.profile_filings(typed, filings.filter_filings(typed)).collect()) == profile

@@ -187,6 +187,8 @@ def export_report_pages(spark: SparkSession, root: str, as_of: date = C.DEFAULT_
     R.check_selection(selection)
     out = new_run_folder(spark, "export_report_pages")
     w = stored_workload(spark, root, out, as_of)
+    write_table(w.dim_well, f"{out}/dim_puits")  # the view reads it once for each of its tables
+    w.dim_well = read_current(spark, f"{out}/dim_puits")
     view = RP.report_view(w.fact_production, w.dim_well, w.dim_date, w.fact_emissions_scope, selection)
     write_table(view.history, f"{out}/history", partition_by=["role"])
     view = replace(view, history=read_current(spark, f"{out}/history"))

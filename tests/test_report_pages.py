@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basinstar.operators import report_pages
 from basinstar.operators import reports as R
 from basinstar.plans import reports
+from basinstar.plans import star as star_plans
 
 FACT = (
     "date_key int, uwi string, product_type string, volume_boe double, volume_brut double, wcs_cad double, revenu_estime_cad double, "
@@ -110,6 +111,12 @@ def test_each_role_can_be_read_alone(spark, tiny):
     assert alone.count() == extract.where("role = 'Nord'").count() > 0
 
 
+def test_the_export_reads_a_stored_well_dimension(spark, tiny):
+    pages = reports.export_report_pages(spark, tiny).inputFiles()[0].removeprefix("file://")
+    stored = spark.read.parquet(f"{pages.split('/report_pages/')[0]}/dim_puits/parquet")
+    assert stored.count() == star_plans.build_dim_well(spark, tiny).count() > 0
+
+
 def test_role_figures_rest_on_stored_base_tables(spark, tiny):
     files = reports.role_restricted_kpis(spark, tiny).inputFiles()
     assert files and not any("volumetric_filings" in file for file in files)
